@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 
@@ -21,12 +22,20 @@ def fold(text: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", bare.lower()).strip()
 
 
-@F.pandas_udf("string")
-def fold_text(texts: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold` over an Arrow batch of texts."""
+def _fold_batch(texts: pd.Series) -> pd.Series:
     return texts.map(fold, na_action="ignore")
 
 
+@functools.cache
+def _fold_udf():
+    return F.pandas_udf(_fold_batch, "string")
+
+
+def fold_text(c: str | Column) -> Column:
+    """Vectorised :func:`fold`, run on Arrow batches of texts."""
+    return _fold_udf()(F.col(c) if isinstance(c, str) else c)
+
+
 def contains_literal(c: str | Column, keyword: str) -> Column:
     """Substring test that treats every character of ``keyword`` literally (no LIKE wildcards)."""
     col = F.col(c) if isinstance(c, str) else c
