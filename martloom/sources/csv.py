@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 _READ_NULL = "\u0000"
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     (
-        df.write.mode(mode)
+        writer.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
