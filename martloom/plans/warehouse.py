@@ -121,7 +121,7 @@ class Warehouse:
         """Store ``fact`` partitioned by sale month and source file, with column descriptions."""
         folder = self._new_folder(name, "base")
         rows = conform(fact, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
-        rows.repartition(*FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
+        rows.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
         cols = [f for f in SALES_FACT.fields if f.name != "csv_file"]
         ddl = _column_ddl(T.StructType(cols + [T.StructField("mes_vendas", T.DateType(), True, {"comment": "First day of the sale month"}), SALES_FACT["csv_file"]]))
         self.spark.sql(
@@ -142,16 +142,18 @@ class Warehouse:
         """Make ``rows`` the whole content of every source file they hold; append NULL-source rows.
 
         Steps: write the named rows to a new load folder partitioned like the
-        table; swap or add the partitions they cover; drop the partitions of
-        those sources that they no longer cover; append the NULL-source rows.
-        Only partition values reach the driver. A re-run with the same rows
-        converges to the same table.
+        table; drop every stored partition of those sources (including months
+        they no longer cover) and add the new partitions, in two catalog
+        statements; append the NULL-source rows. Only partition values reach
+        the driver. Readers between the two statements miss those sources
+        briefly; a re-run with the same rows converges to the same table.
+        Returns the dropped partitions that no new partition replaced.
         """
         q = self.qualified(name)
         rows = conform(rows, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
         named = rows.filter(F.col("csv_file").isNotNull())
         folder = self._new_folder(name, "load")
-        named.repartition(*FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
+        named.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
         written = (
             self.spark.read.parquet(folder)
             .select(*FACT_PARTITIONS, F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("dir"))
@@ -175,18 +177,18 @@ class Warehouse:
             m, f = part
             return f"PARTITION (mes_vendas={_sql_literal(m)}, csv_file={_sql_literal(f)})"
 
+        # One statement drops every stored partition of the delivered sources,
+        # one adds the new ones: two catalog calls however many partitions.
         stale = sorted(old_parts - set(new_parts), key=repr)
-        if stale:
-            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(spec(p) for p in stale))
-        for part in sorted(set(new_parts) & old_parts, key=repr):
-            self.spark.sql(f"ALTER TABLE {q} {spec(part)} SET LOCATION {_sql_string(new_parts[part])}")
-        added = sorted(set(new_parts) - old_parts, key=repr)
-        if added:
+        if old_parts:
+            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(spec(p) for p in sorted(old_parts, key=repr)))
+        if new_parts:
             self.spark.sql(
                 f"ALTER TABLE {q} ADD IF NOT EXISTS "
-                + " ".join(f"{spec(p)} LOCATION {_sql_string(new_parts[p])}" for p in added)
+                + " ".join(f"{spec(p)} LOCATION {_sql_string(d)}" for p, d in sorted(new_parts.items(), key=repr))
             )
         self.spark.sql(f"REFRESH TABLE {q}")
         unnamed = rows.filter(F.col("csv_file").isNull())
-        unnamed.select(*self.table(name).columns).write.insertInto(q)
+        if not unnamed.isEmpty():
+            unnamed.select(*self.table(name).columns).write.insertInto(q)
         return stale

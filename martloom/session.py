@@ -31,10 +31,14 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    A lost executor then recomputes from the checkpoint files, not from the
-    original scan.
+    The plan runs a single time; later steps, and a lost executor's retries,
+    read the written files instead of recomputing the original scan. Unlike
+    an RDD checkpoint, the written table is columnar, so later projections
+    and filters are pushed into its scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark)}/martloom/stages/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
