@@ -39,6 +39,9 @@ CYCLE = "cycle"
 END = "end"
 LINK = "link"
 
+# Doubling rounds between two lineage cuts.
+CUT_EVERY = 3
+
 
 def page_flags(body: Column) -> tuple[Column, Column]:
     """(flag, next_url) of a page body.
@@ -99,27 +102,33 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     * ``path``: show_id, nid, chain_pos for each page reached by a good show;
     * ``nodes``: the node table (show_id, page_url, nid, ...).
     """
-    spark = pages.sparkSession
     nodes = page_nodes(pages)
-    jump = cut_lineage(_successors(nodes))
+    jump = _successors(nodes)
 
     stored = nodes.groupBy("show_id").agg(F.count(F.lit(1)).alias("pages_stored"))
     longest = stored.agg(F.max("pages_stored")).first()[0] or 0
     rounds = max(1, math.ceil(math.log2(longest + 1)))
 
     starts = nodes.filter(F.col("page_no") == 0).groupBy("show_id").agg(F.min("nid").alias("nid"))
-    reach = cut_lineage(starts.select("show_id", "nid", F.lit(0).cast("bigint").alias("pos")))
+    reach = starts.select("show_id", "nid", F.lit(0).cast("bigint").alias("pos"))
     for k in range(rounds):
         step = 1 << k
         ahead = reach.join(jump.withColumnRenamed("src", "nid"), "nid").select(
             "show_id", F.col("dst").alias("nid"), (F.col("pos") + step).alias("pos")
         )
-        reach = cut_lineage(reach.unionByName(ahead))
-        if k + 1 < rounds:
+        reach = reach.unionByName(ahead)
+        last = k + 1 == rounds
+        if not last:
             a, b = jump.alias("a"), jump.alias("b")
-            jump = cut_lineage(
-                a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+            jump = a.join(b, F.col("a.dst") == F.col("b.src")).select(
+                F.col("a.src").alias("src"), F.col("b.dst").alias("dst")
             )
+        # Each round doubles the jump plan; cutting every few rounds keeps
+        # plans small without paying a write per round.
+        if last or (k + 1) % CUT_EVERY == 0:
+            reach = cut_lineage(reach)
+            if not last:
+                jump = cut_lineage(jump)
 
     visits = reach.groupBy("show_id", "nid").agg(F.min("pos").alias("chain_pos"), F.count(F.lit(1)).alias("n_visits"))
     succ = _successors(nodes).withColumnRenamed("src", "nid").withColumn("has_succ", F.lit(True)).drop("dst")
@@ -144,7 +153,6 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             F.col("pages_stored").cast("bigint").alias("pages_stored"),
         )
     )
-    report = cut_lineage(report)
     good = report.filter(F.col("status") == OK).select("show_id")
     path = visits.join(good, "show_id", "left_semi").select("show_id", "nid", "chain_pos")
     return report, path, nodes
