@@ -27,9 +27,11 @@ def delete_by_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     An anti join, never ``NOT IN``: one NULL in the key set would make
     ``NOT IN`` return nothing.
     """
-    return table.join(bounded_broadcast(keys.filter(F.col(key).isNotNull())), key, "left_anti")
+    kept = table.join(bounded_broadcast(keys.filter(F.col(key).isNotNull())), key, "left_anti")
+    return kept.select(*table.columns)
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``table`` whose ``key`` is among ``keys`` (the rows a delete would remove)."""
-    return table.join(bounded_broadcast(keys.filter(F.col(key).isNotNull())), key, "left_semi")
+    hit = table.join(bounded_broadcast(keys.filter(F.col(key).isNotNull())), key, "left_semi")
+    return hit.select(*table.columns)
