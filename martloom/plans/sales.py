@@ -618,3 +618,54 @@ SELECT * FROM sales_raw_data WHERE data_venda BETWEEN DATE '2018-01-01' AND DATE
 def replace_batch_transform(fact: DataFrame, batches: DataFrame) -> DataFrame:
     """The landing load as a pure transform (no storage): fact after replacing by source."""
     return replace_by_source(fact, counted_batch_rows(batches))
+
+
+# ---------------------------------------------------------------------------
+# Operational reports
+# ---------------------------------------------------------------------------
+
+def sales_source_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and quantity per source file and sale month: the sizes of the fact table's partitions.
+
+    A load rewrites whole (month, source) partitions, so this shows what a
+    re-delivery of each source costs and where partitions are skewed.
+    """
+    fact = summaries.with_month(_fact(spark, data_dir))
+    return fact.groupBy("csv_file", "mes_vendas").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("qtd_venda").alias("total_qtd_vendas")
+    )
+
+
+SALES_SOURCE_MONTH_MATRIX_SQL = """
+SELECT csv_file, CAST(date_trunc('month', data_venda) AS DATE) AS mes_vendas, COUNT(*) AS n_rows,
+       SUM(qtd_venda) AS total_qtd_vendas
+FROM sales_raw_data GROUP BY 1, 2
+"""
+
+
+def sales_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file of each delivery: lines, valid lines, invalid lines by first failing field."""
+    checked = validate(read_table(spark, data_dir, BATCHES))
+
+    def count_reason(name: str) -> F.Column:
+        return F.count(F.when(F.col("reason") == name, 1)).alias(f"n_bad_{name}")
+
+    return checked.groupBy("delivery_id", "landed_at", "file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
+        *[count_reason(c) for c in ("id_marca", "id_linha", "data_venda", "qtd_venda")],
+        F.count(F.when(F.col("csv_file").isNull(), 1)).alias("n_without_source"),
+        F.countDistinct("csv_file").alias("n_sources"),
+    )
+
+
+SALES_DELIVERY_REPORT_SQL = _BATCH_PARSED_SQL + """
+SELECT delivery_id, landed_at, file_path, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       COUNT(*) FILTER (WHERE reason = 'id_marca') AS n_bad_id_marca,
+       COUNT(*) FILTER (WHERE reason = 'id_linha') AS n_bad_id_linha,
+       COUNT(*) FILTER (WHERE reason = 'data_venda') AS n_bad_data_venda,
+       COUNT(*) FILTER (WHERE reason = 'qtd_venda') AS n_bad_qtd_venda,
+       COUNT(*) FILTER (WHERE csv_file IS NULL) AS n_without_source,
+       COUNT(DISTINCT csv_file) AS n_sources
+FROM v GROUP BY delivery_id, landed_at, file_path
+"""
