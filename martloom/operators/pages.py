@@ -189,10 +189,15 @@ def explode_items(df: DataFrame, body: str, keep: list[str], items_path: tuple[s
 
 def chain_items(pages: DataFrame, path: DataFrame, nodes: DataFrame) -> DataFrame:
     """Episode rows of the pages on each good chain, in chain order."""
-    located = pages.join(nodes.select("show_id", "page_url", "nid"), ["show_id", "page_url"])
-    on_path = located.join(path, ["show_id", "nid"])
+    # Resolve chain positions to page URLs first (no bodies involved), then
+    # bring in the bodies with a single join; the de-duplication that follows
+    # groups on the join keys, so it needs no further shuffle.
+    on_chain = path.join(nodes.select("show_id", "nid", "page_url"), ["show_id", "nid"])
+    located = pages.select("show_id", "page_url", "fetched_at", "page_no", "body").join(
+        on_chain, ["show_id", "page_url"]
+    )
     # A page stored twice counts once: keep the body of its earliest fetch.
-    on_path = on_path.groupBy("show_id", "nid", "chain_pos").agg(
+    on_path = located.groupBy("show_id", "page_url", "chain_pos").agg(
         F.min_by("body", F.struct("fetched_at", "page_no")).alias("body")
     )
     items = explode_items(

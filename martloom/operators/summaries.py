@@ -77,7 +77,10 @@ def consolidate(fact: DataFrame) -> DataFrame:
     then re-aggregate that small result. Key columns a summary lacks are NULL,
     and the label comes from ``grouping_id()``, never from a NULL key.
     """
-    fine = fine_totals(fact)
+    return _labelled(fine_totals(fact))
+
+
+def _labelled(fine: DataFrame) -> DataFrame:
     sets = [[F.col(k) for k in keys] for keys in SUMMARY_KEYS.values()]
     grouped = fine.groupingSets(sets, *ALL_KEYS).agg(
         F.sum(TOTAL).alias(TOTAL), F.grouping_id().alias("_gid")
@@ -112,19 +115,19 @@ def brand_line_cube(fact: DataFrame) -> DataFrame:
 
 
 def reconcile(fact: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
-    """Per summary: group count, its grand total and the fact table's grand total."""
-    labelled = consolidate(fact)
-    per_summary = labelled.groupBy("summary").agg(
+    """Per summary: group count, its grand total and the fact table's grand total.
+
+    Both totals come from the same fine-grain aggregate, so the fact table is
+    scanned once (Spark reuses the shared exchange).
+    """
+    fine = fine_totals(fact)
+    per_summary = _labelled(fine).groupBy("summary").agg(
         F.count(F.lit(1)).alias("n_groups"), F.sum(TOTAL).alias("summary_total")
     )
-    fact_total = fact.agg(F.sum("qtd_venda").alias("fact_total"))
-    both = per_summary.unionByName(
-        fact_total.select(
-            F.lit(None).cast("string").alias("summary"),
-            F.lit(None).cast("bigint").alias("n_groups"),
-            F.col("fact_total").alias("summary_total"),
-        )
+    fact_total = fine.agg(F.sum(TOTAL).alias("summary_total")).select(
+        F.lit(None).cast("string").alias("summary"), F.lit(None).cast("bigint").alias("n_groups"), "summary_total"
     )
+    both = per_summary.unionByName(fact_total)
     # Five rows at most: a global window is cheaper than a join here.
     everything = F.max(F.when(F.col("summary").isNull(), F.col("summary_total"))).over(Window.partitionBy())
     out = both.withColumn("fact_total", everything).filter(F.col("summary").isNotNull())

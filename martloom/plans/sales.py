@@ -516,7 +516,7 @@ def load_landed_batches(wh: Warehouse, fact_table: str, batches: DataFrame) -> D
     """
     checked = cut_lineage(validate(batches))
     wh.append("sales_quarantine", checked.filter(~F.col("valid")))
-    staged = cut_lineage(conform(latest_delivery_rows(checked).select(*FACT_COLUMNS), SALES_FACT))
+    staged = conform(latest_delivery_rows(checked).select(*FACT_COLUMNS), SALES_FACT)
     wh.replace_sources(fact_table, staged)
     processed = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")

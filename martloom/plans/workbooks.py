@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.operators.joins import bounded_broadcast
 from martloom.plans.sales import FACT, store_summaries
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SALES_ROW
@@ -31,26 +32,28 @@ def encode_url(url: F.Column) -> F.Column:
 def fetch(manifest: DataFrame, store: DataFrame, with_content: bool = False) -> DataFrame:
     """One row per manifest entry: the fetched URL, whether a file was found, its size and MD5.
 
-    The size and checksum are computed on the store side before the join,
-    so file contents are only shuffled when ``with_content`` asks for them.
+    The manifest (bounded, checked before broadcasting) is shipped to the
+    tasks that scan the store, so file contents never go through a shuffle;
+    entries without a file come from an anti join on the small side.
     """
+    wanted = manifest.select("file_id", "url", encode_url(F.col("url")).alias("fetched_url"))
     files = store.select(
         F.col("path").alias("fetched_url"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.md5("content").alias("md5"),
         *([F.col("content")] if with_content else []),
     )
-    wanted = manifest.select("file_id", "url", encode_url(F.col("url")).alias("fetched_url"))
-    joined = wanted.join(files, "fetched_url", "left")
-    return joined.select(
-        "file_id",
-        "url",
-        "fetched_url",
-        F.col("n_bytes").isNotNull().alias("found"),
-        "n_bytes",
-        "md5",
+    found = files.join(bounded_broadcast(wanted), "fetched_url").select(
+        "file_id", "url", "fetched_url", F.lit(True).alias("found"), "n_bytes", "md5",
         *(["content"] if with_content else []),
     )
+    hits = found.select("file_id", "url", "fetched_url")
+    missing = wanted.join(hits, ["file_id", "url", "fetched_url"], "left_anti").select(
+        "file_id", "url", "fetched_url", F.lit(False).alias("found"),
+        F.lit(None).cast("bigint").alias("n_bytes"), F.lit(None).cast("string").alias("md5"),
+        *([F.lit(None).cast("binary").alias("content")] if with_content else []),
+    )
+    return found.unionByName(missing)
 
 
 def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
