@@ -61,10 +61,5 @@ def is_nonempty_object(item: Column) -> Column:
     return t.isNotNull() & t.startswith("OBJECT<") & (t != "OBJECT<>")
 
 
-def has_key(v: Column, key: str) -> Column:
-    """True when the object ``v`` holds ``key``, even with a JSON null value."""
-    return path(v, key).isNotNull()
-
-
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))

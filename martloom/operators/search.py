@@ -16,11 +16,6 @@ SHOW_ITEM_FIELDS = {
 }
 
 
-def items_path_for(item_type: str) -> tuple[str, str]:
-    """Where a search response keeps its items: ``<type>s.items``."""
-    return (f"{item_type}s", "items")
-
-
 def rejected_requests(responses: DataFrame, items_path: tuple[str, ...] = ("shows", "items")) -> DataFrame:
     """Requests whose body is not valid JSON or has no items array, with the reason."""
     v = J.parse(F.col("body"))

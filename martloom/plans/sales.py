@@ -18,7 +18,7 @@ from martloom.functions.dates import month_bucket
 from martloom.operators import quality, sketches, summaries, trends
 from martloom.operators.batches import latest_delivery_rows, source_keys, validate
 from martloom.operators.joins import delete_by_keys, rows_with_keys
-from martloom.operators.replace import counted_batch_rows, replace_by_source, stale_source_months
+from martloom.operators.replace import counted_batch_rows, stale_source_months
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SUMMARY_SCHEMAS, conform
 from martloom.session import cut_lineage, new_workspace
@@ -615,11 +615,6 @@ SELECT * FROM sales_raw_data WHERE data_venda BETWEEN DATE '2018-01-01' AND DATE
 """
 
 
-def replace_batch_transform(fact: DataFrame, batches: DataFrame) -> DataFrame:
-    """The landing load as a pure transform (no storage): fact after replacing by source."""
-    return replace_by_source(fact, counted_batch_rows(batches))
-
-
 # ---------------------------------------------------------------------------
 # Operational reports
 # ---------------------------------------------------------------------------

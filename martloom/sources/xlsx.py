@@ -19,7 +19,6 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SALE_COLUMNS = ["id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"]
 
