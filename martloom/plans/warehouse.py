@@ -71,6 +71,20 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    # -- declaring tables ----------------------------------------------------
+    def create_table(self, name: str, schema: T.StructType) -> DataFrame:
+        """Declare an empty table with ``schema`` (column descriptions kept as comments)."""
+        folder = self._new_folder(name, "v")
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({_column_ddl(schema)}) USING parquet "
+            f"LOCATION {_sql_string(folder)}"
+        )
+        return self.table(name)
+
+    def clone_schema(self, name: str, source: str) -> DataFrame:
+        """Create or replace ``name`` as an empty table with the columns of table ``source``."""
+        return self.replace(name, self.table(source).limit(0))
+
     # -- whole-table replacement ------------------------------------------
     def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Replace every row of table ``name`` with ``df``, keeping the declared ``schema``."""

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.operators.columns import tag_source
 from martloom.operators.joins import bounded_broadcast
 from martloom.plans.sales import FACT, store_summaries
 from martloom.plans.warehouse import Warehouse
@@ -91,9 +92,7 @@ def land_workbooks(wh: Warehouse, manifest: DataFrame, store: DataFrame, landing
         decoded.filter(F.col("reject_reason").isNotNull()).select("file_id", F.col("reject_reason").alias("reason"))
     )
     wh.replace("workbook_problems", problems)
-    rows = decoded.filter(F.col("reject_reason").isNull()).withColumn(
-        "csv_file", F.concat(F.col("file_id"), F.lit(".csv"))
-    )
+    rows = tag_source(decoded.filter(F.col("reject_reason").isNull()), "file_id")
     delivery = f"{landing.rstrip('/')}/delivery={uuid.uuid4().hex[:12]}"
     write_csv(
         rows.select(*FACT_COLUMNS, F.col("csv_file").alias("source")).repartition("source"),

@@ -32,11 +32,18 @@ def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", partition
     )
 
 
-def read_csv(spark: SparkSession, pattern: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
-    """Read every CSV file matching ``pattern`` (a folder or glob) with ``schema``."""
+def read_csv(
+    spark: SparkSession, pattern: str, schema: T.StructType | None = None, mode: str = "FAILFAST"
+) -> DataFrame:
+    """Read every CSV file matching ``pattern`` (a folder or glob) with ``schema``.
+
+    Without a schema the column types are inferred from the data, which
+    costs an extra pass over the files; loads into declared tables pass the
+    schema instead.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     return (
-        spark.read.schema(schema)
-        .option("header", True)
+        reader.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
