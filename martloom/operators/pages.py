@@ -1,26 +1,25 @@
 """Paginated episode lists: page parsing and a distributed walk of each show's page chain.
 
-A show's pages form a linked list through each body's ``next`` URL. Walking it
-page by page would take as many rounds as the longest chain, and grouping a
-show's pages into one task would put a very large show on a single executor.
-The walk here uses pointer doubling instead:
-
-1. every stored page becomes a node with a numeric id, a status flag and the
-   id of its successor (bodies stay out of the walk);
-2. ``jump_k`` maps each node to the node ``2**k`` pages ahead, built by
-   self-joining ``jump_{k-1}``;
-3. starting from page 0 of each show, round ``k`` adds the nodes ``2**k``
-   pages further along, so after ``K = ceil(log2(max pages + 1))`` rounds the
-   whole chain, with its positions, is known.
-
-Every join is on unique node ids, so a huge show spreads over all tasks, and
-the number of rounds grows with the logarithm of the longest chain only.
+A show's pages form a linked list through each body's ``next`` URL. Every
+stored page first becomes a node with a numeric id, a status flag and its
+next URL; bodies stay out of the walk. Then:
+
+* a show with a bounded number of pages (``SMALL_SHOW_PAGES``) is walked in
+  one task over its node metadata, like a broadcast behind a size check;
+* a larger show is walked by pointer doubling: ``jump_k`` maps each node to
+  the node ``2**k`` pages ahead (a self-join of ``jump_{k-1}``), and starting
+  from page 0, round ``k`` adds the nodes ``2**k`` pages further along, so
+  after ``K = ceil(log2(pages + 1))`` rounds the whole chain and its positions
+  are known. Every join is on unique node ids, so even a show holding a
+  third of all pages spreads over all tasks.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +38,11 @@ CYCLE = "cycle"
 END = "end"
 LINK = "link"
 
+# Shows with at most this many stored pages are walked in one task each.
+SMALL_SHOW_PAGES = 10_000
+
 # Doubling rounds between two lineage cuts.
-CUT_EVERY = 3
+CUT_EVERY = 2
 
 
 def page_flags(body: Column) -> tuple[Column, Column]:
@@ -93,9 +95,16 @@ def _successors(nodes: DataFrame) -> DataFrame:
     return src.join(dst, ["show_id", "page_url"]).select("src", "dst")
 
 
-def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def walk_chains(
+    pages: DataFrame, small_show_pages: int = SMALL_SHOW_PAGES
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Walk every show's chain from page 0.
 
+    Shows with at most ``small_show_pages`` stored pages are walked inside one
+    task each, over page metadata only (ids, flags and next URLs, never
+    bodies), so their size per task is bounded. Larger shows are walked by
+    pointer doubling, which spreads a show over all tasks.
+
     Returns ``(report, path, nodes)``:
 
     * ``report``: show_id, status, pages_reached, pages_stored for every show;
@@ -103,12 +112,77 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     * ``nodes``: the node table (show_id, page_url, nid, ...).
     """
     nodes = page_nodes(pages)
-    jump = _successors(nodes)
-
     stored = nodes.groupBy("show_id").agg(F.count(F.lit(1)).alias("pages_stored"))
-    longest = stored.agg(F.max("pages_stored")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(longest + 1)))
+    sized = nodes.join(stored, "show_id")
 
+    small = sized.filter(F.col("pages_stored") <= small_show_pages)
+    walked = cut_lineage(
+        small.select("show_id", "page_url", "page_no", "flag", "next_url", "nid", "pages_stored")
+        .groupBy("show_id")
+        .applyInPandas(_walk_one_show, WALK_SCHEMA)
+    )
+    report = walked.filter(F.col("status").isNotNull()).select(*REPORT_COLUMNS)
+    path = walked.filter(F.col("status").isNull()).select("show_id", "nid", "chain_pos")
+
+    big_stored = stored.filter(F.col("pages_stored") > small_show_pages)
+    longest = big_stored.agg(F.max("pages_stored")).first()[0]
+    if longest:
+        big_nodes = nodes.join(big_stored.select("show_id"), "show_id")
+        big_report, big_path = _walk_by_doubling(big_nodes, big_stored, longest)
+        report = report.unionByName(big_report)
+        path = path.unionByName(big_path)
+    return report, path, nodes
+
+
+WALK_SCHEMA = (
+    "show_id string, nid bigint, chain_pos bigint, status string, pages_reached bigint, pages_stored bigint"
+)
+REPORT_COLUMNS = ["show_id", "status", "pages_reached", "pages_stored"]
+
+
+def _walk_one_show(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one show's chain over its page metadata; path rows have a NULL status."""
+    show = pdf["show_id"].iloc[0]
+    stored = len(pdf)
+    by_url = {u: (n, f, x) for u, n, f, x in zip(pdf["page_url"], pdf["nid"], pdf["flag"], pdf["next_url"])}
+    starts = pdf.loc[pdf["page_no"] == 0, ["nid", "page_url"]]
+    out: list[tuple] = []
+    if starts.empty:
+        out.append((show, None, None, NO_FIRST_PAGE, 0, stored))
+        return pd.DataFrame(out, columns=WALK_COLUMNS)
+    url = starts.sort_values("nid")["page_url"].iloc[0]
+    seen: set[int] = set()
+    order: list[int] = []
+    while True:
+        nid, flag, nxt = by_url[url]
+        if nid in seen:
+            status = CYCLE
+            break
+        seen.add(nid)
+        order.append(nid)
+        if flag in (BAD_JSON, MISSING_ITEMS, MISSING_NEXT):
+            status = flag
+            break
+        if flag == END:
+            status = OK
+            break
+        if nxt not in by_url:
+            status = BROKEN_LINK
+            break
+        url = nxt
+    out.append((show, None, None, status, len(seen), stored))
+    if status == OK:
+        out.extend((show, int(nid), pos, None, None, None) for pos, nid in enumerate(order))
+    return pd.DataFrame(out, columns=WALK_COLUMNS)
+
+
+WALK_COLUMNS = ["show_id", "nid", "chain_pos", "status", "pages_reached", "pages_stored"]
+
+
+def _walk_by_doubling(nodes: DataFrame, stored: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Pointer-doubling walk of the shows in ``nodes`` (see the module docstring)."""
+    jump = _successors(nodes)
+    rounds = max(1, math.ceil(math.log2(longest + 1)))
     starts = nodes.filter(F.col("page_no") == 0).groupBy("show_id").agg(F.min("nid").alias("nid"))
     reach = starts.select("show_id", "nid", F.lit(0).cast("bigint").alias("pos"))
     for k in range(rounds):
@@ -155,7 +229,7 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     good = report.filter(F.col("status") == OK).select("show_id")
     path = visits.join(good, "show_id", "left_semi").select("show_id", "nid", "chain_pos")
-    return report, path, nodes
+    return report, path
 
 
 EPISODE_ITEM_FIELDS = {

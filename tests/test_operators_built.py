@@ -10,6 +10,7 @@ import json
 import random
 
 import pandas as pd
+import pytest
 
 from martloom.operators import pages as pg
 from martloom.operators.ordered import previous_in_group
@@ -67,10 +68,11 @@ def built_pages():
     return rows
 
 
-def test_chain_walk_matches_brute_force(spark):
+@pytest.mark.parametrize("small_show_pages", [0, 10, 10_000])
+def test_chain_walk_matches_brute_force(spark, small_show_pages):
     rows = built_pages()
     pages = spark.createDataFrame(rows, PAGE_SCHEMA)
-    report, path, nodes = pg.walk_chains(pages)
+    report, path, nodes = pg.walk_chains(pages, small_show_pages=small_show_pages)
     items = pg.chain_items(pages, path, nodes)
     pdf = pd.DataFrame(rows, columns=["show_id", "page_no", "page_url", "fetched_at", "body"])
     want_report, want_items = walk(pdf)
