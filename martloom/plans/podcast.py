@@ -15,6 +15,7 @@ from martloom.operators import pages as pg
 from martloom.operators import search as se
 from martloom.operators import sketches
 from martloom.operators.flatten import flatten_objects
+from martloom.operators.joins import bounded_broadcast
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import EPISODE, EPISODE_FIELDS, SHOW, conform
 from martloom.session import cut_lineage, new_workspace
@@ -116,7 +117,7 @@ def episode_page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "episode_page_chain_check")
     pages, report, path, nodes = _walk(spark, data_dir)
     failed = report.filter(F.col("status") != pg.OK).select("show_id", "status")
-    wh.replace("quarantined_pages", pages.join(failed, "show_id"))
+    wh.replace("quarantined_pages", pages.join(bounded_broadcast(failed), "show_id"))
     return report
 
 
@@ -131,7 +132,7 @@ def show_episode_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = list_episodes(pages, path, nodes)
     first = path.filter(F.col("chain_pos") == 0).join(nodes.select("nid", "page_url"), "nid")
     first_body = (
-        pages.join(first.select("show_id", "page_url"), ["show_id", "page_url"])
+        pages.join(bounded_broadcast(first.select("show_id", "page_url")), ["show_id", "page_url"])
         .groupBy("show_id")
         .agg(F.min_by("body", F.struct("fetched_at", "page_no")).alias("body"))
     )
