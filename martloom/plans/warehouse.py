@@ -135,6 +135,8 @@ class Warehouse:
         """Store ``fact`` partitioned by sale month and source file, with column descriptions."""
         folder = self._new_folder(name, "base")
         rows = conform(fact, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
+        # REBALANCE lets adaptive execution split an oversized partition and
+        # merge small ones without an extra pass over the (large) input.
         rows.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
         cols = [f for f in SALES_FACT.fields if f.name != "csv_file"]
         ddl = _column_ddl(T.StructType(cols + [T.StructField("mes_vendas", T.DateType(), True, {"comment": "First day of the sale month"}), SALES_FACT["csv_file"]]))
@@ -167,7 +169,13 @@ class Warehouse:
         rows = conform(rows, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
         named = rows.filter(F.col("csv_file").isNotNull())
         folder = self._new_folder(name, "load")
-        named.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
+        # Range partitioning on the partition columns and finer keys gives each
+        # task a contiguous run of partitions (one file per partition) and
+        # splits a hot month-source partition across tasks. Its sampling pass
+        # is cheap here because a delivery is small next to the table.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = named.repartitionByRange(n, *FACT_PARTITIONS, "data_venda", "id_marca", "id_linha")
+        ordered.write.partitionBy(*FACT_PARTITIONS).parquet(folder)
         written = (
             self.spark.read.parquet(folder)
             .select(*FACT_PARTITIONS, F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("dir"))
