@@ -16,4 +16,23 @@ Layout:
 * ``streaming``  incremental versions of the landing loads
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _pickle_functions_by_value() -> None:
+    """Ship this package's functions to Python workers inside the tasks.
+
+    Functions used by pandas UDFs and ``mapInPandas`` are then serialized
+    with their code instead of by module name, so executors need no copy of
+    the package on their import path.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_functions_by_value()
