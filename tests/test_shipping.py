@@ -18,7 +18,8 @@ def test_python_operators_run_without_the_package_on_workers(tmp_path):
         from pyspark.sql import SparkSession
         spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
                  .config("spark.sql.shuffle.partitions", "2").getOrCreate())
-        spark.conf.set("spark.checkpoint.dir", {str(tmp_path / "shared")!r})
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir({str(tmp_path / "shared")!r})
         from martloom.functions.text import contains_folded
         from martloom.operators import pages as pg
         df = spark.createDataFrame([("GRUPO  Boticário",), ("x",)], "t string")
