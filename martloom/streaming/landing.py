@@ -40,7 +40,7 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Stream landed deliveries into the stored fact table, replacing rows by source file.
 
-    In each micro-batch: rows are parsed and judged; invalid rows and rows
+    In each micro-batch: rows are parsed and checked; invalid rows and rows
     without a source file go to quarantine; for every source file only its
     latest delivery in the batch counts (deliveries arrive in landing order,
     so this equals applying them one by one); its rows replace the stored

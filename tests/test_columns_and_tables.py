@@ -1,4 +1,4 @@
-"""Column helpers and table declarations."""
+"""Column helpers and table declarations (file ids, URLs and rows here are made up for the tests)."""
 
 from __future__ import annotations
 

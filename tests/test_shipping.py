@@ -1,4 +1,7 @@
-"""The Python parts of the jobs run on workers that do not have the package on their path."""
+"""The Python parts of the jobs run on workers that do not have the package on their path.
+
+The texts and pages in the script are made up for the test.
+"""
 
 from __future__ import annotations
 
