@@ -39,6 +39,12 @@ def _sql_literal(value) -> str:
     return _sql_string(str(value))
 
 
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    return [(f.name, f.dataType.simpleString()) for f in a.fields] == [
+        (f.name, f.dataType.simpleString()) for f in b.fields
+    ]
+
+
 def _column_ddl(schema: T.StructType) -> str:
     parts = []
     for f in schema.fields:
@@ -108,11 +114,16 @@ class Warehouse:
             self._point(name, schema, folder)
 
     def _point(self, name: str, schema: T.StructType, folder: str) -> None:
+        """Point table ``name`` at ``folder``; a changed schema re-declares the table.
+
+        Dropping an external table removes only its catalog entry, never files.
+        """
         q = self.qualified(name)
-        if self.exists(name):
+        if self.exists(name) and _same_columns(self.table(name).schema, schema):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_string(folder)}")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {q}")
             self.spark.sql(
                 f"CREATE TABLE {q} ({_column_ddl(schema)}) USING parquet LOCATION {_sql_string(folder)}"
             )
@@ -138,8 +149,9 @@ class Warehouse:
         # REBALANCE lets adaptive execution split an oversized partition and
         # merge small ones without an extra pass over the (large) input.
         rows.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
-        cols = [f for f in SALES_FACT.fields if f.name != "csv_file"]
-        ddl = _column_ddl(T.StructType(cols + [T.StructField("mes_vendas", T.DateType(), True, {"comment": "First day of the sale month"}), SALES_FACT["csv_file"]]))
+        month = T.StructField("mes_vendas", T.DateType(), True, {"comment": "First day of the sale month"})
+        data_cols = [f for f in SALES_FACT.fields if f.name != "csv_file"]
+        ddl = _column_ddl(T.StructType(data_cols + [month, SALES_FACT["csv_file"]]))
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet "
             f"PARTITIONED BY (mes_vendas, csv_file) LOCATION {_sql_string(folder)}"

@@ -43,3 +43,12 @@ def test_csv_glob_without_schema_infers_types(spark, tmp_path):
     back = read_csv(spark, f"{folder}/*.csv")
     assert back.schema["n"].dataType.typeName() == "integer"
     assert sorted(tuple(r) for r in back.collect()) == [(1, 'a, "quoted"\nline', 2.5), (2, "", None)]
+
+
+def test_replace_takes_the_new_schema_when_it_changes(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_replace_schema"))
+    wh.replace("t", spark.createDataFrame([(1, "a")], "x int, y string"))
+    wh.replace("t", spark.createDataFrame([(2, "b")], "x int, y string"))
+    assert [tuple(r) for r in wh.table("t").collect()] == [(2, "b")]
+    wh.replace("t", spark.createDataFrame([(3.5,)], "z double"))
+    assert wh.table("t").columns == ["z"] and [tuple(r) for r in wh.table("t").collect()] == [(3.5,)]
