@@ -45,14 +45,13 @@ SMALL_SHOW_PAGES = 10_000
 CUT_EVERY = 2
 
 
-def page_flags(body: Column) -> tuple[Column, Column]:
-    """(flag, next_url) of a page body.
+def page_flags(v: Column) -> tuple[Column, Column]:
+    """(flag, next_url) of a parsed page body ``v`` (NULL when the text was not JSON).
 
     The flag is the first problem of the page itself (``bad_json``,
     ``missing_items``, ``missing_next``), else ``end`` when ``next`` is JSON
     null, else ``link``.
     """
-    v = J.parse(body)
     nxt = J.path(v, "next")
     flag = (
         F.when(v.isNull(), F.lit(BAD_JSON))
@@ -70,8 +69,10 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 
     A page stored twice counts once; its earliest fetch is kept.
     """
-    flag, next_url = page_flags(F.col("body"))
-    flagged = pages.select(
+    # Parse each body once into its own column, then derive the flags from it.
+    parsed = pages.select("show_id", "page_url", "page_no", "fetched_at", J.parse(F.col("body")).alias("_v"))
+    flag, next_url = page_flags(F.col("_v"))
+    flagged = parsed.select(
         "show_id", "page_url", "page_no", "fetched_at", flag.alias("flag"), next_url.alias("next_url")
     )
     first = flagged.groupBy("show_id", "page_url").agg(

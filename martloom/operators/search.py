@@ -18,9 +18,10 @@ SHOW_ITEM_FIELDS = {
 
 def rejected_requests(responses: DataFrame, items_path: tuple[str, ...] = ("shows", "items")) -> DataFrame:
     """Requests whose body is not valid JSON or has no items array, with the reason."""
-    v = J.parse(F.col("body"))
+    parsed = responses.select("request_id", "term", "market", "fetched_at", J.parse(F.col("body")).alias("_v"))
+    v = F.col("_v")
     reason = F.when(v.isNull(), F.lit("bad_json")).when(J.array(v, *items_path).isNull(), F.lit("missing_items"))
-    return responses.select("request_id", "term", "market", "fetched_at", reason.alias("reason")).filter(
+    return parsed.select("request_id", "term", "market", "fetched_at", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
