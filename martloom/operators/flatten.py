@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martloom.functions import json_fields as J
-
-
-def merged_schema(df: DataFrame, item: str) -> T.StructType | None:
-    """The union of the JSON shapes of column ``item`` (a VARIANT), as a Spark struct.
-
-    The shapes are merged by an aggregate on the executors; only the schema
-    text reaches the driver.
-    """
-    text = df.agg(F.schema_of_variant_agg(item)).first()[0]
-    if not text or not text.startswith("OBJECT<"):
-        return None
-    ddl = text.replace("OBJECT<", "STRUCT<")
-    parsed = T._parse_datatype_string(ddl)
-    return parsed if isinstance(parsed, T.StructType) else None
+from martloom.session import shared_dir
 
 
 def _leaves(schema: T.StructType, prefix: tuple[str, ...] = ()):
@@ -32,24 +20,34 @@ def _leaves(schema: T.StructType, prefix: tuple[str, ...] = ()):
             yield here, f.dataType
 
 
+def _field(root: Column, keys: tuple[str, ...]) -> Column:
+    c = root
+    for k in keys:
+        c = c.getField(k)
+    return c
+
+
 def flatten_objects(df: DataFrame, item: str, keep: list[str]) -> DataFrame:
-    """One column per leaf path of the objects in ``item``, named ``a.b.c``.
+    """One column per leaf path of the JSON objects in ``item``, named ``a.b.c``.
 
-    Scalars keep their merged JSON type; arrays, mixed-type fields and empty
-    objects are kept whole as JSON text (arrays are not exploded).
+    The objects are written once as JSON lines and read back with Spark's
+    JSON reader, which merges the shapes of all objects on the executors (a
+    field with conflicting types becomes its JSON text). Scalars keep their
+    inferred type; arrays are kept whole as JSON text (not exploded), and an
+    empty object has no leaves, so it gives no column.
     """
-    schema = merged_schema(df, item)
-    if schema is None:
-        return df.select(*keep)
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark)}/martloom/stages/{uuid.uuid4().hex}"
+    df.select(F.to_json(F.struct(*keep, F.col(item).alias("_item"))).alias("value")).write.text(folder)
+    parsed = spark.read.json(folder)
+    originals = {name: df.schema[name].dataType for name in keep}
+    kept = [F.col(name).cast(originals[name]).alias(name) for name in keep]
+    if "_item" not in parsed.columns or not isinstance(parsed.schema["_item"].dataType, T.StructType):
+        return parsed.select(*kept)
     cols = []
-    for keys, dtype in sorted(_leaves(schema), key=lambda kv: kv[0]):
-        sub = J.path(F.col(item), *keys)
-        scalar = isinstance(
-            dtype, (T.StringType, T.LongType, T.IntegerType, T.DoubleType, T.DecimalType, T.BooleanType, T.DateType)
-        )
-        if scalar:
-            value = F.try_variant_get(sub, "$", dtype.simpleString())
-        else:
-            value = F.to_json(sub)
+    for keys, dtype in sorted(_leaves(parsed.schema["_item"].dataType), key=lambda kv: kv[0]):
+        value = _field(F.col("_item"), keys)
+        if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+            value = F.to_json(value)
         cols.append(value.alias(".".join(keys)))
-    return df.select(*keep, *cols)
+    return parsed.select(*kept, *cols)

@@ -9,6 +9,8 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from martloom.plans import podcast, sales
 from tests.conftest import data_root
 
@@ -54,7 +56,7 @@ def _flat(d, prefix=""):
     out = {}
     for k, v in d.items():
         name = f"{prefix}{k}"
-        if isinstance(v, dict) and v:
+        if isinstance(v, dict):
             out.update(_flat(v, name + "."))
         else:
             out[name] = v
@@ -90,3 +92,22 @@ def test_flatten_show_items_matches_python(spark, folder):
                 assert math.isclose(float(got), value)
             else:
                 assert got == value, (key, name, got, value)
+
+
+def test_flatten_handles_awkward_keys_and_mixed_types(spark):
+    from martloom.functions import json_fields as J
+    from martloom.operators.flatten import flatten_objects
+
+    # Made-up items: odd key names, a field whose type differs between items, nesting, arrays.
+    items = [
+        (1, '{"a b": 1, "x.y": "dot", "n": {"c": true, "d": {"e": 2}}, "arr": [1, 2], "m": 5, "z": {}}'),
+        (2, '{"a b": 2, "n": {"c": false}, "m": {"k": 1}}'),
+    ]
+    df = spark.createDataFrame(items, "pos int, raw string").select("pos", J.parse(F.col("raw")).alias("item"))
+    out = flatten_objects(df, "item", ["pos"])
+    rows = {r["pos"]: r.asDict() for r in out.collect()}
+    assert set(out.columns) == {"pos", "a b", "x.y", "n.c", "n.d.e", "arr", "m"}
+    assert rows[1]["a b"] == 1 and rows[1]["x.y"] == "dot" and rows[1]["n.d.e"] == 2
+    assert json.loads(rows[1]["arr"]) == [1, 2] and rows[2]["n.c"] is False
+    assert json.loads(rows[1]["m"]) == 5 and json.loads(rows[2]["m"]) == {"k": 1}
+    assert rows[2]["x.y"] is None and out.schema["pos"].dataType.simpleString() == "int"
