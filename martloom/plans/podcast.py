@@ -80,6 +80,43 @@ FROM s JOIN search_responses r USING (request_id) WHERE s.id IS NOT NULL GROUP B
 """
 
 
+def search_terms_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term and market: requests, rejected requests, kept items and distinct shows."""
+    responses = read_table(spark, data_dir, SEARCH)
+    requests = responses.select("request_id", "term", "market")
+    rejected = se.rejected_requests(responses).select("request_id", F.lit(1).alias("_rejected"))
+    per_term = (
+        requests.join(rejected, "request_id", "left")
+        .groupBy("term", "market")
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.count("_rejected").alias("n_rejected"))
+    )
+    per_term_items = (
+        se.search_items(responses)
+        .join(requests, "request_id")
+        .groupBy("term", "market")
+        .agg(F.count(F.lit(1)).alias("n_items"), F.countDistinct("id").alias("n_shows"))
+    )
+    out = per_term.join(per_term_items, ["term", "market"], "left")
+    return out.select(
+        "term",
+        "market",
+        "n_requests",
+        "n_rejected",
+        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
+        F.coalesce("n_shows", F.lit(0)).cast("bigint").alias("n_shows"),
+    )
+
+
+SEARCH_TERMS_REPORT_SQL = "WITH s AS (" + SHOW_SEARCH_SNAPSHOT_SQL + """),
+ok AS (SELECT request_id FROM search_responses
+       WHERE json_valid(body) AND json_type(body::JSON, '$.shows.items') = 'ARRAY')
+SELECT r.term, r.market, COUNT(DISTINCT r.request_id) AS n_requests,
+       COUNT(DISTINCT r.request_id) FILTER (WHERE r.request_id NOT IN (SELECT request_id FROM ok)) AS n_rejected,
+       COUNT(s.request_id) AS n_items, COUNT(DISTINCT s.id) AS n_shows
+FROM search_responses r LEFT JOIN s USING (request_id) GROUP BY r.term, r.market
+"""
+
+
 def flatten_show_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every non-empty search item as a column, nested objects as dotted names."""
     responses = read_table(spark, data_dir, SEARCH)
