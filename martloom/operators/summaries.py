@@ -117,17 +117,26 @@ def brand_line_cube(fact: DataFrame) -> DataFrame:
 def reconcile(fact: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Per summary: group count, its grand total and the fact table's grand total.
 
-    Both totals come from the same fine-grain aggregate, so the fact table is
-    scanned once (Spark reuses the shared exchange).
+    The fact table's grand total is one more (empty) grouping set of the same
+    aggregate, so the fact table is scanned once.
     """
     fine = fine_totals(fact)
-    per_summary = _labelled(fine).groupBy("summary").agg(
+    sets = [[F.col(k) for k in keys] for keys in SUMMARY_KEYS.values()] + [[]]
+    grouped = fine.groupingSets(sets, *ALL_KEYS).agg(F.sum(TOTAL).alias(TOTAL), F.grouping_id().alias("_gid"))
+    # The empty grouping set has no summary label: it is the fact table's total.
+    labelled = grouped.select(_grouping_label(F.col("_gid")).alias("summary"), TOTAL)
+    stats = labelled.groupBy("summary").agg(
         F.count(F.lit(1)).alias("n_groups"), F.sum(TOTAL).alias("summary_total")
     )
-    fact_total = fine.agg(F.sum(TOTAL).alias("summary_total")).select(
-        F.lit(None).cast("string").alias("summary"), F.lit(None).cast("bigint").alias("n_groups"), "summary_total"
+    # Every summary gets a row, with zero groups when the fact table is empty.
+    names = fact.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(n) for n in SUMMARY_KEYS])).alias("summary"),
+        F.lit(0).cast("bigint").alias("n_groups"),
+        F.lit(None).cast("double").alias("summary_total"),
+    )
+    both = stats.unionByName(names).groupBy("summary").agg(
+        F.sum("n_groups").alias("n_groups"), F.sum("summary_total").alias("summary_total")
     )
-    both = per_summary.unionByName(fact_total)
     # Five rows at most: a global window is cheaper than a join here.
     everything = F.max(F.when(F.col("summary").isNull(), F.col("summary_total"))).over(Window.partitionBy())
     out = both.withColumn("fact_total", everything).filter(F.col("summary").isNotNull())

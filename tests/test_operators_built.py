@@ -156,3 +156,13 @@ def test_stored_replacement_converges_and_drops_stale_months(spark):
     months = [tuple(r) for r in summary(wh.fact("fact"), "sales_by_month_year").collect()]
     ok, why = same_bag(months, MONTHS_AFTER)
     assert ok, why
+
+
+def test_reconcile_on_an_empty_fact_table(spark):
+    from martloom.operators.summaries import reconcile
+
+    rows = [tuple(r) for r in reconcile(spark.createDataFrame([], SALES_FACT)).collect()]
+    assert sorted(rows) == sorted(
+        (name, 0, None, None, True)
+        for name in ["sales_by_month_year", "sales_by_brand_line", "sales_by_brand_month", "sales_by_line_month"]
+    )
