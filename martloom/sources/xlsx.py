@@ -84,10 +84,15 @@ def _shared_strings(z: zipfile.ZipFile, names: set[str]) -> list[str]:
         return []
     out = []
     with z.open("xl/sharedStrings.xml") as fh:
-        for _, el in ET.iterparse(fh):
-            if el.tag == _M + "si":
+        table = None
+        for event, el in ET.iterparse(fh, events=("start", "end")):
+            if event == "start":
+                if el.tag == _M + "sst":
+                    table = el
+            elif el.tag == _M + "si":
                 out.append(_text_of(el))
-                el.clear()
+                if table is not None:
+                    table.clear()
     return out
 
 
@@ -150,13 +155,20 @@ def iter_sheet_rows(content: bytes) -> tuple[bool, Iterator[list]]:
 
     def rows():
         with z.open(path) as fh:
-            for _, el in ET.iterparse(fh):
+            sheet_data = None
+            for event, el in ET.iterparse(fh, events=("start", "end")):
+                if event == "start":
+                    if el.tag == _M + "sheetData":
+                        sheet_data = el
+                    continue
                 if el.tag != _M + "row":
                     continue
                 values: dict[int, object] = {}
                 for i, c in enumerate(el.findall(_M + "c")):
                     values[_column_index(c.get("r"), i)] = _cell_value(c, strings)
-                el.clear()
+                # Drop the rows read so far, so memory stays flat however long the sheet is.
+                if sheet_data is not None:
+                    sheet_data.clear()
                 width = max(values) + 1 if values else 0
                 yield [values.get(i) for i in range(width)]
 

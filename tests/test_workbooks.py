@@ -77,3 +77,13 @@ def test_workbook_load_tags_by_manifest_entry(spark):
     want = [(*r[1:], r[0] + ".csv") for r in direct.collect()]
     ok, why = same_bag([tuple(r) for r in landed.collect()], want)
     assert ok, why
+
+
+def test_long_sheet_decodes_in_batches(spark):
+    # A made-up sheet long enough to span several output batches of the decoder.
+    n = 25_000
+    rows = [HEADER] + [[i % 50, f"M{i % 7}", i % 9, "L", 43466 + i % 365, float(i % 13)] for i in range(n)]
+    got = _decode(spark, [("long", make_xlsx([rows]))])
+    assert len(got) == n
+    assert sum(r[6] for r in got) == sum(float(i % 13) for i in range(n))
+    assert {r[5] for r in got} == {dt.date(2019, 1, 1) + dt.timedelta(days=d) for d in range(365)}
