@@ -35,35 +35,43 @@ def _batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id:012d}"
 
 
+def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of landed rows to the stored fact table.
+
+    Rows are parsed and checked; invalid rows and rows without a source file
+    go to quarantine; for every source file only its latest delivery in the
+    batch counts (deliveries arrive in landing order, so this equals applying
+    them one by one); its rows replace the stored rows of that source,
+    dropping months it no longer covers. Quarantine and archive records are
+    written per batch id, so replaying a batch leaves the same tables.
+    """
+    checked = validate(batch).persist()
+    try:
+        bad = checked.filter(~F.col("valid") | F.col("csv_file").isNull())
+        bad.write.mode("overwrite").parquet(_batch_folder(outputs, "quarantine", batch_id))
+        counted = latest_delivery_rows(checked.filter(F.col("csv_file").isNotNull()))
+        wh.replace_sources(fact_table, counted.select(*FACT_COLUMNS))
+        archive = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")
+        )
+        archive.write.mode("overwrite").parquet(_batch_folder(outputs, "archive", batch_id))
+    finally:
+        checked.unpersist()
+
+
 def start_fact_load(
     wh: Warehouse, fact_table: str, landing: str, checkpoint: str, outputs: str, available_now: bool = True
 ) -> StreamingQuery:
     """Stream landed deliveries into the stored fact table, replacing rows by source file.
 
-    In each micro-batch: rows are parsed and checked; invalid rows and rows
-    without a source file go to quarantine; for every source file only its
-    latest delivery in the batch counts (deliveries arrive in landing order,
-    so this equals applying them one by one); its rows replace the stored
-    rows of that source, dropping months it no longer covers. Quarantine and
-    archive records are written per batch id, so a replay rewrites them.
+    Each micro-batch goes through :func:`apply_deliveries`; the checkpoint
+    records which landed files were loaded, so a restart resumes after them.
     """
-    spark = wh.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch).persist()
-        try:
-            bad = checked.filter(~F.col("valid") | F.col("csv_file").isNull())
-            bad.write.mode("overwrite").parquet(_batch_folder(outputs, "quarantine", batch_id))
-            counted = latest_delivery_rows(checked.filter(F.col("csv_file").isNotNull()))
-            wh.replace_sources(fact_table, counted.select(*FACT_COLUMNS))
-            archive = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
-                F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")
-            )
-            archive.write.mode("overwrite").parquet(_batch_folder(outputs, "archive", batch_id))
-        finally:
-            checked.unpersist()
-
-    writer = landed_stream(spark, landing).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        apply_deliveries(wh, fact_table, outputs, batch, batch_id)
+
+    writer = landed_stream(wh.spark, landing).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

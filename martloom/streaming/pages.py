@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martloom.operators.pages import EPISODE_ITEM_FIELDS, explode_items
 
 PAGE_SCHEMA = "show_id string, page_no int, page_url string, fetched_at timestamp, body string"
+SEEN_SCHEMA = "page_url string, fetched_at timestamp"
 
 
 def start_page_items(
@@ -28,11 +29,8 @@ def start_page_items(
             F.min_by(F.struct("fetched_at", "body"), F.struct("fetched_at", F.sha2("body", 256))).alias("p")
         )
         first = first.select("page_url", F.col("p.fetched_at").alias("fetched_at"), F.col("p.body").alias("body"))
-        seen_root = f"{outputs}/seen_pages"
-        if _has_batches(spark, seen_root):
-            earlier = spark.read.parquet(seen_root).filter(F.col("batch") < batch_id).select("page_url")
-            first = first.join(earlier, "page_url", "left_anti")
-        first = first.persist()
+        earlier = spark.read.parquet(seen_root).filter(F.col("batch") < batch_id).select("page_url")
+        first = first.join(earlier, "page_url", "left_anti").persist()
         try:
             items = explode_items(first, "body", ["page_url"], ("items",), EPISODE_ITEM_FIELDS)
             items.write.mode("overwrite").parquet(f"{outputs}/page_items/batch={batch_id:012d}")
@@ -42,22 +40,16 @@ def start_page_items(
         finally:
             first.unpersist()
 
+    seen_root = f"{outputs}/seen_pages"
+    # An empty seed makes the seen table readable before the first batch; a
+    # restart leaves it as it is.
+    spark.createDataFrame([], SEEN_SCHEMA).write.mode("ignore").parquet(f"{seen_root}/batch=-1")
     stream = spark.readStream.schema(PAGE_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _has_batches(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.parquet(folder).limit(0).schema
-        return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
-
-
 def page_items(spark: SparkSession, outputs: str) -> DataFrame:
     """All item rows written so far."""
     return spark.read.parquet(f"{outputs}/page_items").drop("batch")

@@ -166,3 +166,27 @@ def test_reconcile_on_an_empty_fact_table(spark):
         (name, 0, None, None, True)
         for name in ["sales_by_month_year", "sales_by_brand_line", "sales_by_brand_month", "sales_by_line_month"]
     )
+
+
+def test_replayed_delivery_batch_changes_nothing(spark):
+    from martloom.streaming.landing import LANDED_SCHEMA, apply_deliveries
+
+    # Made-up landed lines: one source re-delivered, one invalid line, one line without a source.
+    landed = spark.createDataFrame(
+        [
+            (7, dt.datetime(2020, 3, 1), "landing/input/delivery=7/s.csv", 2, "1", "AURORA", "1", "PERFUME", "2017-01-02", "6", "sales_2017.csv"),
+            (7, dt.datetime(2020, 3, 1), "landing/input/delivery=7/s.csv", 3, "x", "AURORA", "1", "PERFUME", "2017-01-03", "1", "sales_2017.csv"),
+            (7, dt.datetime(2020, 3, 1), "landing/input/delivery=7/s.csv", 4, "2", "BRISA", "1", "PERFUME", "2017-01-04", "2", None),
+        ],
+        LANDED_SCHEMA,
+    )
+    root = new_workspace(spark, "test_replay")
+    wh = Warehouse(spark, root)
+    wh.create_fact("fact", spark.createDataFrame(STORED, SALES_FACT))
+    apply_deliveries(wh, "fact", root + "/out", landed, 0)
+    once = [tuple(r) for r in wh.fact("fact").collect()]
+    apply_deliveries(wh, "fact", root + "/out", landed, 0)
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], once)
+    assert ok, why
+    assert [r for r in once if r[6] == "sales_2017.csv"] == [(1, "AURORA", 1, "PERFUME", dt.date(2017, 1, 2), 6.0, "sales_2017.csv")]
+    assert spark.read.parquet(root + "/out/quarantine").count() == 2
