@@ -32,6 +32,18 @@ def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", partition
     )
 
 
+def with_dialect(reader):
+    """Apply the CSV dialect to a batch or streaming reader."""
+    return (
+        reader.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _READ_NULL)
+        .option("encoding", "UTF-8")
+    )
+
+
 def read_csv(
     spark: SparkSession, pattern: str, schema: T.StructType | None = None, mode: str = "FAILFAST"
 ) -> DataFrame:
@@ -42,13 +54,4 @@ def read_csv(
     schema instead.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
-    return (
-        reader.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", _READ_NULL)
-        .option("encoding", "UTF-8")
-        .option("mode", mode)
-        .csv(pattern)
-    )
+    return with_dialect(reader).option("mode", mode).csv(pattern)

@@ -18,6 +18,7 @@ from martloom.functions.dates import month_bucket
 from martloom.operators.batches import latest_delivery_rows, validate
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS
+from martloom.sources.csv import with_dialect
 
 LANDED_SCHEMA = (
     "delivery_id bigint, landed_at timestamp, file_path string, line_no bigint, id_marca string, "
@@ -25,10 +26,34 @@ LANDED_SCHEMA = (
 )
 
 
-def landed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed file under ``landing``, as a stream (no cap on files per trigger,
-    so a delivery is never split across micro-batches)."""
-    return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+# Fields of a landed CSV file, all kept as text for strict parsing later.
+LANDED_TEXT_SCHEMA = (
+    "id_marca string, marca string, id_linha string, linha string, data_venda string, qtd_venda string, "
+    "csv_file string"
+)
+
+
+def landed_stream(spark: SparkSession, landing: str, fmt: str = "csv") -> DataFrame:
+    """Every landed file under ``landing``, as a stream of landed lines.
+
+    ``csv``: header-first CSV files in ``delivery=<id>/`` folders; the delivery
+    id comes from the folder name and the landing time from the file's
+    modification time. ``parquet``: files that already carry the delivery
+    columns. There is no cap on files per trigger, so a delivery is never
+    split across micro-batches.
+    """
+    if fmt == "parquet":
+        return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+    reader = spark.readStream.schema(LANDED_TEXT_SCHEMA).option("recursiveFileLookup", True)
+    files = with_dialect(reader.option("pathGlobFilter", "*.csv")).csv(landing)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.regexp_extract(path, r"delivery=([0-9]+)", 1).cast("bigint").alias("delivery_id"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        path.alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *[F.col(c) for c in FACT_COLUMNS],
+    )
 
 
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
@@ -60,7 +85,13 @@ def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFr
 
 
 def start_fact_load(
-    wh: Warehouse, fact_table: str, landing: str, checkpoint: str, outputs: str, available_now: bool = True
+    wh: Warehouse,
+    fact_table: str,
+    landing: str,
+    checkpoint: str,
+    outputs: str,
+    available_now: bool = True,
+    fmt: str = "csv",
 ) -> StreamingQuery:
     """Stream landed deliveries into the stored fact table, replacing rows by source file.
 
@@ -71,13 +102,14 @@ def start_fact_load(
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_deliveries(wh, fact_table, outputs, batch, batch_id)
 
-    writer = landed_stream(wh.spark, landing).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    stream = landed_stream(wh.spark, landing, fmt)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def start_monthly_totals(
-    spark: SparkSession, landing: str, checkpoint: str, outputs: str, available_now: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, outputs: str, available_now: bool = True, fmt: str = "csv"
 ) -> StreamingQuery:
     """Running monthly totals of every valid landed row (no replacement), kept as streaming state.
 
@@ -86,7 +118,7 @@ def start_monthly_totals(
     writes the complete current totals to its own folder; the latest folder
     is the result.
     """
-    valid = validate(landed_stream(spark, landing)).filter("valid")
+    valid = validate(landed_stream(spark, landing, fmt)).filter("valid")
     totals = valid.groupBy(month_bucket("data_venda").alias("mes_vendas")).agg(
         F.sum("qtd_venda").alias("total_qtd_vendas"), F.count(F.lit(1)).alias("n_rows")
     )
