@@ -7,7 +7,7 @@ written as ``%20``.
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +93,9 @@ def land_workbooks(wh: Warehouse, manifest: DataFrame, store: DataFrame, landing
     )
     wh.replace("workbook_problems", problems)
     rows = tag_source(decoded.filter(F.col("reject_reason").isNull()), "file_id")
-    delivery = f"{landing.rstrip('/')}/delivery={uuid.uuid4().hex[:12]}"
+    # Delivery folders are named by landing time in milliseconds: numeric and
+    # sortable, as the landing loads expect.
+    delivery = f"{landing.rstrip('/')}/delivery={time.time_ns() // 1_000_000:015d}"
     write_csv(
         rows.select(*FACT_COLUMNS, F.col("csv_file").alias("source")).repartition("source"),
         delivery,

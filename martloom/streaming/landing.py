@@ -45,10 +45,19 @@ def landed_stream(spark: SparkSession, landing: str, fmt: str = "csv") -> DataFr
     if fmt == "parquet":
         return spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
     reader = spark.readStream.schema(LANDED_TEXT_SCHEMA).option("recursiveFileLookup", True)
-    files = with_dialect(reader.option("pathGlobFilter", "*.csv")).csv(landing)
+    return _with_delivery(with_dialect(reader.option("pathGlobFilter", "*.csv")).csv(landing))
+
+
+def landed_batches(spark: SparkSession, landing: str) -> DataFrame:
+    """Every landed CSV file under ``landing`` read at once, with the columns a landing load takes."""
+    reader = spark.read.schema(LANDED_TEXT_SCHEMA).option("recursiveFileLookup", True)
+    return _with_delivery(with_dialect(reader.option("pathGlobFilter", "*.csv")).option("mode", "FAILFAST").csv(landing))
+
+
+def _with_delivery(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return files.select(
-        F.regexp_extract(path, r"delivery=([0-9]+)", 1).cast("bigint").alias("delivery_id"),
+        F.regexp_extract(path, r"delivery=([0-9]+)", 1).try_cast("bigint").alias("delivery_id"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         path.alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),

@@ -42,3 +42,22 @@ def test_end_to_end_equals_transform_and_is_idempotent(spark, folder):
     again = [tuple(r) for r in workbooks.sales_end_to_end(spark, d).collect()]
     ok, why = same_bag(again, got)
     assert ok, why
+
+
+def test_workbook_landing_loads_through_the_landing_reader(spark):
+    from martloom.plans.sales import load_landed_batches
+    from martloom.streaming.landing import landed_batches
+
+    d = os.path.join(data_root(), "sf0.001")
+    root = new_workspace(spark, "test_land_then_load")
+    wh = Warehouse(spark, root)
+    raw = read_table(spark, d, "sales_raw_data")
+    wh.create_fact("fact", raw)
+    _, landed = workbooks.land_workbooks(
+        wh, read_table(spark, d, "workbook_manifest"), read_table(spark, d, "workbooks"), root + "/landing"
+    )
+    batches = landed_batches(spark, root + "/landing")
+    assert batches.filter("delivery_id IS NULL").count() == 0
+    loaded = [tuple(r) for r in load_landed_batches(wh, "fact", batches).collect()]
+    ok, why = same_bag(loaded, [tuple(r) for r in replace_by_source(raw, landed).collect()])
+    assert ok, why
