@@ -190,3 +190,24 @@ def test_replayed_delivery_batch_changes_nothing(spark):
     assert ok, why
     assert [r for r in once if r[6] == "sales_2017.csv"] == [(1, "AURORA", 1, "PERFUME", dt.date(2017, 1, 2), 6.0, "sales_2017.csv")]
     assert spark.read.parquet(root + "/out/quarantine").count() == 2
+
+
+def test_replacement_with_undated_rows_of_a_named_source(spark):
+    # Made-up rows: a re-delivered source whose new rows include one without a sale date.
+    wh = Warehouse(spark, new_workspace(spark, "test_undated"))
+    wh.create_fact("fact", spark.createDataFrame(STORED, SALES_FACT))
+    batch = spark.createDataFrame(
+        [
+            (3, "CAMPO", 1, "PERFUME", None, 2.0, "sales_2018.csv"),
+            (3, "CAMPO", 1, "PERFUME", dt.date(2018, 5, 1), 1.0, "sales_2018.csv"),
+        ],
+        SALES_FACT,
+    )
+    wh.replace_sources("fact", batch)
+    want = [r for r in STORED if r[6] != "sales_2018.csv"] + [tuple(r) for r in batch.collect()]
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], want)
+    assert ok, why
+    wh.replace_sources("fact", batch.filter("data_venda IS NOT NULL"))
+    want = [r for r in STORED if r[6] != "sales_2018.csv"] + [(3, "CAMPO", 1, "PERFUME", dt.date(2018, 5, 1), 1.0, "sales_2018.csv")]
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], want)
+    assert ok, why
