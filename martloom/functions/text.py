@@ -45,3 +45,21 @@ def contains_literal(c: str | Column, keyword: str) -> Column:
 def contains_folded(c: str | Column, keyword: str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(fold_text(col).contains(F.lit(fold(keyword))), F.lit(False))
+
+
+def any_contains_folded(columns: list[str | Column], keyword: str) -> Column:
+    """True when any of ``columns``, folded, contains the folded ``keyword``; NULLs never match.
+
+    All columns go to Python in one Arrow batch and only a boolean comes
+    back, instead of one round trip per column with the folded texts.
+    """
+    needle = fold(keyword)
+
+    def match(*texts: pd.Series) -> pd.Series:
+        hit = pd.Series(False, index=texts[0].index)
+        for t in texts:
+            hit |= t.map(lambda v: v is not None and needle in fold(v), na_action="ignore").fillna(False).astype(bool)
+        return hit
+
+    udf = F.pandas_udf(match, "boolean")
+    return udf(*[F.col(c) if isinstance(c, str) else c for c in columns])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from martloom.functions.dates import month_bucket
-from martloom.functions.text import contains_folded, contains_literal
+from martloom.functions.text import any_contains_folded, contains_literal
 from martloom.operators.ordered import previous_in_group
 from martloom.schemas import EPISODE_FIELDS
 
@@ -107,12 +107,12 @@ def keyword_rows(episodes: DataFrame, keyword: str) -> DataFrame:
 
 def keyword_rows_folded(episodes: DataFrame, keyword: str) -> DataFrame:
     """Rows whose folded name or folded description contains the folded ``keyword``."""
-    return episodes.filter(contains_folded("name", keyword) | contains_folded("description", keyword))
+    return episodes.filter(any_contains_folded(["name", "description"], keyword))
 
 
 def keyword_mentions_by_month(episodes: DataFrame, keyword: str) -> DataFrame:
     exact = F.coalesce(contains_literal("description", keyword) | contains_literal("name", keyword), F.lit(False))
-    folded = contains_folded("name", keyword) | contains_folded("description", keyword)
+    folded = any_contains_folded(["name", "description"], keyword)
     return episodes.groupBy(month_bucket("release_date").alias("release_month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(exact, 1)).alias("n_exact"),

@@ -23,10 +23,11 @@ def test_python_operators_run_without_the_package_on_workers(tmp_path):
                  .config("spark.sql.shuffle.partitions", "2").getOrCreate())
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir({str(tmp_path / "shared")!r})
-        from martloom.functions.text import contains_folded
+        from martloom.functions.text import any_contains_folded, contains_folded
         from martloom.operators import pages as pg
         df = spark.createDataFrame([("GRUPO  Boticário",), ("x",)], "t string")
         assert df.filter(contains_folded("t", "grupo boticario")).count() == 1
+        assert df.filter(any_contains_folded(["t", "t"], "Grupo Boticario")).count() == 1
         pages = spark.createDataFrame(
             [("s", 0, "u0", None, '{{"items": [{{"id": "a"}}], "next": null}}')],
             "show_id string, page_no int, page_url string, fetched_at timestamp, body string")
