@@ -55,6 +55,21 @@ def release_gaps(episodes: DataFrame) -> DataFrame:
     )
 
 
+def release_cadence(episodes: DataFrame) -> DataFrame:
+    """Per show: dated episodes, approximate median and longest gap in days, latest release.
+
+    Built on :func:`release_gaps`, so a very large show is still split across
+    tasks; the median comes from a mergeable quantile sketch.
+    """
+    gaps = release_gaps(episodes)
+    return gaps.groupBy("show_id").agg(
+        F.count(F.lit(1)).alias("n_dated"),
+        F.percentile_approx("gap_days", 0.5, 10_000).cast("int").alias("median_gap_days"),
+        F.max("gap_days").alias("longest_gap_days"),
+        F.max("release_date").alias("last_release"),
+    )
+
+
 def language_mix(episodes: DataFrame) -> DataFrame:
     """Per show and language: episode count and share of the show's episodes."""
     per_lang = episodes.groupBy("show_id", "language").agg(F.count(F.lit(1)).alias("n_episodes"))

@@ -198,6 +198,11 @@ def episode_release_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.release_gaps(ep.unique_show_episodes(_chain_episodes(spark, data_dir)))
 
 
+def episode_release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each show publishes: median and longest days between releases, latest release."""
+    return ep.release_cadence(ep.unique_show_episodes(_chain_episodes(spark, data_dir)))
+
+
 def show_latest_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most recent episodes of each show."""
     return ep.latest_per_show(ep.unique_show_episodes(_chain_episodes(spark, data_dir)), 3)

@@ -175,3 +175,23 @@ def test_distinct_episodes_within_bound(spark, folder):
         y = None if y is None or pd.isna(y) else int(y)
         exact = g["id"].dropna().nunique()
         assert abs(got[y] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_release_cadence(spark, folder):
+    _, e = _unique_episodes(folder)
+    e = e[e["release_date"].notna()].sort_values(["show_id", "release_date", "id"])
+    got = {r[0]: r for r in podcast.episode_release_cadence(spark, os.path.join(data_root(), folder)).collect()}
+    assert set(got) == set(e["show_id"])
+    for show, g in e.groupby("show_id"):
+        dates = list(g["release_date"])
+        gaps = sorted((b - a).days for a, b in zip(dates, dates[1:]))
+        row = got[show]
+        assert row[1] == len(dates) and row[4] == max(dates)
+        assert row[3] == (max(gaps) if gaps else None)
+        if gaps:
+            rank = math.ceil(0.5 * len(gaps))
+            lo, hi = gaps.index(row[2]) + 1, len(gaps) - gaps[::-1].index(row[2])
+            assert lo - 0.01 * len(gaps) <= rank <= hi + 0.01 * len(gaps)
+        else:
+            assert row[2] is None
