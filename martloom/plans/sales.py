@@ -543,24 +543,23 @@ SELECT id_marca, marca, id_linha, linha, data_venda, qtd_venda, csv_file FROM co
 def sales_incremental_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand-month summary after a landing load, updated from per-source partial totals.
 
-    The summary keeps partial totals per (source file, month, brand). A load
-    replaces the partials of the sources it delivers and re-aggregates the
-    partials, so untouched source files are never read again.
+    The summary keeps partial totals per (source file, month, brand) in a
+    table partitioned by source file. A load swaps in new partials for the
+    sources it delivers (partials of rows without a source are appended) and
+    re-aggregates the partials, so no fact row of an untouched source file is
+    read again and only the delivered sources' partitions are written.
     """
     wh = _warehouse(spark, "sales_incremental_summaries")
-    fact = _fact(spark, data_dir)
-    keys = ["csv_file", "mes_vendas", "id_marca", "marca"]
+    keys = ["mes_vendas", "id_marca", "marca", "csv_file"]
 
     def partials(rows: DataFrame) -> DataFrame:
         return summaries.with_month(rows).groupBy(*keys).agg(
             F.sum("qtd_venda").alias("total_qtd_vendas"), F.count(F.lit(1)).alias("n_rows")
-        )
+        ).select("mes_vendas", "id_marca", "marca", "total_qtd_vendas", "n_rows", "csv_file")
 
-    wh.replace("sales_brand_month_partials", partials(fact))
+    wh.create_partitioned("sales_brand_month_partials", partials(_fact(spark, data_dir)), ["csv_file"])
     rows = counted_batch_rows(read_table(spark, data_dir, BATCHES)).select(*FACT_COLUMNS)
-    new_partials = cut_lineage(partials(rows))
-    kept = delete_by_keys(wh.table("sales_brand_month_partials"), source_keys(new_partials), "csv_file")
-    wh.replace("sales_brand_month_partials", kept.unionByName(new_partials.select(*kept.columns)))
+    wh.replace_partitions("sales_brand_month_partials", partials(rows), ["csv_file"], "csv_file", order=["mes_vendas"])
     brand_month = (
         wh.table("sales_brand_month_partials")
         .groupBy("mes_vendas", "id_marca", "marca")

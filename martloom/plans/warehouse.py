@@ -141,77 +141,65 @@ class Warehouse:
         df.select(*target.columns).write.insertInto(self.qualified(name))
         return self.table(name)
 
-    # -- the month-partitioned fact table ---------------------------------
-    def create_fact(self, name: str, fact: DataFrame) -> DataFrame:
-        """Store ``fact`` partitioned by sale month and source file, with column descriptions."""
+    # -- partitioned tables ----------------------------------------------------
+    def create_partitioned(self, name: str, df: DataFrame, partitions: list[str]) -> DataFrame:
+        """Store ``df`` as a table partitioned by ``partitions`` (kept as the last columns).
+
+        REBALANCE lets adaptive execution split an oversized partition and
+        merge small ones without an extra pass over the (large) input.
+        """
         folder = self._new_folder(name, "base")
-        rows = conform(fact, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
-        # REBALANCE lets adaptive execution split an oversized partition and
-        # merge small ones without an extra pass over the (large) input.
-        rows.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(folder)
-        month = T.StructField("mes_vendas", T.DateType(), True, {"comment": "First day of the sale month"})
-        data_cols = [f for f in SALES_FACT.fields if f.name != "csv_file"]
-        ddl = _column_ddl(T.StructType(data_cols + [month, SALES_FACT["csv_file"]]))
+        df.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(folder)
+        data = [f for f in df.schema.fields if f.name not in partitions]
+        parts = [df.schema[c] for c in partitions]
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet "
-            f"PARTITIONED BY (mes_vendas, csv_file) LOCATION {_sql_string(folder)}"
+            f"CREATE TABLE {self.qualified(name)} ({_column_ddl(T.StructType(data + parts))}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {_sql_string(folder)}"
         )
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-        return self.fact(name)
-
-    def fact(self, name: str) -> DataFrame:
-        """The fact table's seven columns; filters on the sale month prune partitions."""
-        return self.table(name).select(*FACT_COLUMNS)
-
-    def fact_with_month(self, name: str) -> DataFrame:
         return self.table(name)
 
-    def replace_sources(self, name: str, rows: DataFrame) -> list[tuple]:
-        """Make ``rows`` the whole content of every source file they hold; append NULL-source rows.
-
-        Steps: write the named rows to a new load folder partitioned like the
-        table; drop every stored partition of those sources (including months
-        they no longer cover) and add the new partitions, in two catalog
-        statements; append the NULL-source rows. Only partition values reach
-        the driver. Readers between the two statements miss those sources
-        briefly; a re-run with the same rows converges to the same table.
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partitions: list[str], key: str, order: list[str] | None = None
+    ) -> list[tuple]:
+        """Make ``rows`` the whole content of every ``key`` value they hold; append rows with a NULL key.
+
+        Steps: write the rows with a key to a new load folder partitioned like
+        the table; drop every stored partition of those keys (including
+        partitions the new rows no longer cover) and add the new partitions,
+        in two catalog statements; append the NULL-key rows. Only partition
+        values reach the driver. Readers between the two statements miss those
+        keys briefly; a re-run with the same rows converges to the same table.
         Returns the dropped partitions that no new partition replaced.
         """
         q = self.qualified(name)
-        rows = conform(rows, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
-        named = rows.filter(F.col("csv_file").isNotNull())
+        rows = rows.select(*self.table(name).columns)
+        named = rows.filter(F.col(key).isNotNull())
         folder = self._new_folder(name, "load")
         # Range partitioning on the partition columns and finer keys gives each
         # task a contiguous run of partitions (one file per partition) and
-        # splits a hot month-source partition across tasks. Its sampling pass
-        # is cheap here because a delivery is small next to the table.
+        # splits a hot partition across tasks. Its sampling pass is cheap
+        # because a delivery is small next to the table.
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = named.repartitionByRange(n, *FACT_PARTITIONS, "data_venda", "id_marca", "id_linha")
-        ordered.write.partitionBy(*FACT_PARTITIONS).parquet(folder)
+        ordered = named.repartitionByRange(n, *partitions, *(order or []))
+        ordered.write.partitionBy(*partitions).parquet(folder)
         written = (
             self.spark.read.parquet(folder)
-            .select(*FACT_PARTITIONS, F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("dir"))
+            .select(*partitions, F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("dir"))
             .distinct()
             .collect()
         )
-        new_parts = {(r["mes_vendas"], r["csv_file"]): r["dir"] for r in written}
-        sources = sorted({f for _, f in new_parts})
+        new_parts = {tuple(r[c] for c in partitions): r["dir"] for r in written}
+        keys = sorted({p[partitions.index(key)] for p in new_parts})
         old_parts = set()
-        if sources:
-            old = (
-                self.table(name)
-                .filter(F.col("csv_file").isin(sources))
-                .select(*FACT_PARTITIONS)
-                .distinct()
-                .collect()
-            )
-            old_parts = {(r["mes_vendas"], r["csv_file"]) for r in old}
+        if keys:
+            old = self.table(name).filter(F.col(key).isin(keys)).select(*partitions).distinct().collect()
+            old_parts = {tuple(r[c] for c in partitions) for r in old}
 
         def spec(part):
-            m, f = part
-            return f"PARTITION (mes_vendas={_sql_literal(m)}, csv_file={_sql_literal(f)})"
+            return "PARTITION (" + ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(partitions, part)) + ")"
 
-        # One statement drops every stored partition of the delivered sources,
+        # One statement drops every stored partition of the delivered keys,
         # one adds the new ones: two catalog calls however many partitions.
         stale = sorted(old_parts - set(new_parts), key=repr)
         if old_parts:
@@ -222,7 +210,34 @@ class Warehouse:
                 + " ".join(f"{spec(p)} LOCATION {_sql_string(d)}" for p, d in sorted(new_parts.items(), key=repr))
             )
         self.spark.sql(f"REFRESH TABLE {q}")
-        unnamed = rows.filter(F.col("csv_file").isNull())
+        unnamed = rows.filter(F.col(key).isNull())
         if not unnamed.isEmpty():
-            unnamed.select(*self.table(name).columns).write.insertInto(q)
+            unnamed.write.insertInto(q)
         return stale
+
+    # -- the month-partitioned fact table ---------------------------------
+    def create_fact(self, name: str, fact: DataFrame) -> DataFrame:
+        """Store ``fact`` partitioned by sale month and source file, with column descriptions."""
+        month = month_bucket("data_venda").alias("mes_vendas", metadata={"comment": "First day of the sale month"})
+        rows = conform(fact, SALES_FACT)
+        rows = rows.select(*[c for c in FACT_COLUMNS if c != "csv_file"], month, "csv_file")
+        self.create_partitioned(name, rows, FACT_PARTITIONS)
+        return self.fact(name)
+
+    def fact(self, name: str) -> DataFrame:
+        """The fact table's seven columns; filters on the sale month prune partitions."""
+        return self.table(name).select(*FACT_COLUMNS)
+
+    def fact_with_month(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def replace_sources(self, name: str, rows: DataFrame) -> list[tuple]:
+        """Make ``rows`` the whole content of every source file they hold; append NULL-source rows.
+
+        See :meth:`replace_partitions`; months a source no longer covers are
+        dropped with its other stored partitions.
+        """
+        rows = conform(rows, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
+        return self.replace_partitions(
+            name, rows, FACT_PARTITIONS, "csv_file", order=["data_venda", "id_marca", "id_linha"]
+        )
