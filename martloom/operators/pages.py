@@ -91,7 +91,8 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 
 def _successors(nodes: DataFrame) -> DataFrame:
     """Node -> successor for linking pages whose ``next`` names a stored page of the same show."""
-    src = nodes.filter(F.col("flag") == LINK).select("show_id", F.col("next_url").alias("page_url"), F.col("nid").alias("src"))
+    linking = nodes.filter(F.col("flag") == LINK)
+    src = linking.select("show_id", F.col("next_url").alias("page_url"), F.col("nid").alias("src"))
     dst = nodes.select("show_id", "page_url", F.col("nid").alias("dst"))
     return src.join(dst, ["show_id", "page_url"]).select("src", "dst")
 

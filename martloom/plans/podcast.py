@@ -240,9 +240,9 @@ def load_podcast_snapshots(wh: Warehouse, responses: DataFrame, pages: DataFrame
     stored = wh.replace("podcast_episodes", episodes, EPISODE)
 
     wh.replace("keyword_episodes", ep.keyword_rows(stored, keyword), EPISODE)
-    loaded = responses.select(F.lit("search").alias("input"), F.col("request_id").cast("string").alias("ref")).unionByName(
-        pages.select(F.lit("page").alias("input"), F.col("page_url").alias("ref"))
-    ).distinct()
+    searched = responses.select(F.lit("search").alias("input"), F.col("request_id").cast("string").alias("ref"))
+    fetched = pages.select(F.lit("page").alias("input"), F.col("page_url").alias("ref"))
+    loaded = searched.unionByName(fetched).distinct()
     wh.append("loaded_inputs", loaded.withColumn("loaded_at", F.current_timestamp()))
     return wh.table("podcast_episodes")
 

@@ -73,7 +73,8 @@ def read_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every delivered workbook into typed sale rows; rejected workbooks listed with a reason."""
     wh = Warehouse(spark, new_workspace(spark, "read_xlsx"))
     decoded = cut_lineage(decode_workbooks(read_table(spark, data_dir, STORE)))
-    wh.replace("rejected_workbooks", decoded.filter(F.col("reject_reason").isNotNull()).select("file_id", "reject_reason"))
+    rejected = decoded.filter(F.col("reject_reason").isNotNull()).select("file_id", "reject_reason")
+    wh.replace("rejected_workbooks", rejected)
     return decoded.filter(F.col("reject_reason").isNull()).select("file_id", *SALES_ROW.fieldNames())
 
 
@@ -109,7 +110,8 @@ def sales_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's workbooks as tagged sale rows, landed as CSV for the fact load."""
     root = new_workspace(spark, "sales_workbook_load")
     wh = Warehouse(spark, root)
-    _, landed = land_workbooks(wh, read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, STORE), root + "/landing/input")
+    manifest, store = read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, STORE)
+    _, landed = land_workbooks(wh, manifest, store, root + "/landing/input")
     return landed
 
 
@@ -118,6 +120,7 @@ def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "sales_end_to_end")
     wh = Warehouse(spark, root)
     wh.create_fact(FACT, read_table(spark, data_dir, FACT))
-    _, landed = land_workbooks(wh, read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, STORE), root + "/landing/input")
+    manifest, store = read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, STORE)
+    _, landed = land_workbooks(wh, manifest, store, root + "/landing/input")
     wh.replace_sources(FACT, cut_lineage(landed))
     return store_summaries(wh, wh.fact(FACT))

@@ -51,7 +51,8 @@ def landed_stream(spark: SparkSession, landing: str, fmt: str = "csv") -> DataFr
 def landed_batches(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed CSV file under ``landing`` read at once, with the columns a landing load takes."""
     reader = spark.read.schema(LANDED_TEXT_SCHEMA).option("recursiveFileLookup", True)
-    return _with_delivery(with_dialect(reader.option("pathGlobFilter", "*.csv")).option("mode", "FAILFAST").csv(landing))
+    files = with_dialect(reader.option("pathGlobFilter", "*.csv")).option("mode", "FAILFAST").csv(landing)
+    return _with_delivery(files)
 
 
 def _with_delivery(files: DataFrame) -> DataFrame:
