@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import json
 
 from hypothesis import HealthCheck, given, settings
@@ -84,3 +85,59 @@ def test_chain_items_do_not_depend_on_page_size(spark, n_items, page_size):
         return [tuple(r) for r in got.collect()]
 
     assert listed(page_size) == listed(50) == [(f"e{i}", f"n{i}", i) for i in range(n_items)]
+
+
+def _py_trim(t):
+    if t is None:
+        return None
+    t = re.sub(r"^\s+|\s+$", "", t)
+    return t or None
+
+
+def _py_whole(t):
+    return int(re.match(r"[+-]?[0-9]+", t).group(0)) if re.fullmatch(r"[+-]?[0-9]+(\.0+)?", t) else None
+
+
+def _py_date(t):
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+        return None
+    try:
+        return dt.date.fromisoformat(t)
+    except ValueError:
+        return None
+
+
+def _py_number(t):
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t) else None
+
+
+ids_text = st.one_of(st.none(), st.sampled_from(["12", " 12 ", "12.0", "12.00", "12.5", "-3", "+4", "1e3", "", " ", "x", "007"]))
+dates_text = st.one_of(st.none(), st.sampled_from(["2018-02-28", "2018-02-30", "2018-2-3", "2019", "2019-05", "05/03/2019", " 2017-01-01", "", "2020-02-29"]))
+qty_text = st.one_of(st.none(), st.sampled_from(["3", "3.5", "-1", "1,5", "n/d", ".5", "5.", "1e2", "1E-2", "NaN", "Infinity", "", " 7 "]))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(st.tuples(ids_text, ids_text, dates_text, qty_text), min_size=1, max_size=30))
+def test_batch_parsing_matches_the_rules(spark, lines):
+    from martloom.operators.batches import validate
+
+    # Made-up landed lines covering odd number, date and spacing forms.
+    rows = [(1, dt.datetime(2020, 1, 1), "f.csv", i, a, " M ", b, "", d, q, "s.csv") for i, (a, b, d, q) in enumerate(lines)]
+    df = spark.createDataFrame(
+        rows,
+        "delivery_id bigint, landed_at timestamp, file_path string, line_no bigint, id_marca string, marca string, "
+        "id_linha string, linha string, data_venda string, qtd_venda string, csv_file string",
+    )
+    got = {r["line_no"]: r for r in validate(df).collect()}
+    for i, (a, b, d, q) in enumerate(lines):
+        parsed = {}
+        reason = None
+        for name, text, fn in (("id_marca", a, _py_whole), ("id_linha", b, _py_whole), ("data_venda", d, _py_date), ("qtd_venda", q, _py_number)):
+            t = _py_trim(text)
+            parsed[name] = fn(t) if t is not None else None
+            if t is not None and parsed[name] is None and reason is None:
+                reason = name
+        r = got[i]
+        assert (r["id_marca"], r["id_linha"], r["data_venda"], r["qtd_venda"]) == tuple(parsed.values()), (lines[i], r)
+        assert r["reason"] == reason and r["valid"] == (reason is None)
+        assert r["marca"] == " M " and r["linha"] is None
