@@ -24,7 +24,17 @@ from pyspark.sql import types as T
 from martloom.functions.dates import month_bucket
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, conform
 
-FACT_PARTITIONS = ["mes_vendas", "csv_file"]
+# The fact table is partitioned by sale month and by a key derived from the
+# source file name; ``csv_file`` itself stays an ordinary column, so every
+# name, the empty one included, reads back exactly and never shares the
+# partition of rows without a source.
+FACT_PARTITIONS = ["mes_vendas", "source_file"]
+_SOURCE_PREFIX = "s_"
+
+
+def source_partition(csv_file: F.Column) -> F.Column:
+    """Partition key of a source file name: the name behind a fixed prefix; NULL stays NULL."""
+    return F.when(csv_file.isNotNull(), F.concat(F.lit(_SOURCE_PREFIX), csv_file))
 
 
 def _sql_string(value: str) -> str:
@@ -218,10 +228,7 @@ class Warehouse:
     # -- the month-partitioned fact table ---------------------------------
     def create_fact(self, name: str, fact: DataFrame) -> DataFrame:
         """Store ``fact`` partitioned by sale month and source file, with column descriptions."""
-        month = month_bucket("data_venda").alias("mes_vendas", metadata={"comment": "First day of the sale month"})
-        rows = conform(fact, SALES_FACT)
-        rows = rows.select(*[c for c in FACT_COLUMNS if c != "csv_file"], month, "csv_file")
-        self.create_partitioned(name, rows, FACT_PARTITIONS)
+        self.create_partitioned(name, _fact_rows(fact), FACT_PARTITIONS)
         return self.fact(name)
 
     def fact(self, name: str) -> DataFrame:
@@ -235,9 +242,19 @@ class Warehouse:
         """Make ``rows`` the whole content of every source file they hold; append NULL-source rows.
 
         See :meth:`replace_partitions`; months a source no longer covers are
-        dropped with its other stored partitions.
+        dropped with its other stored partitions. Returns those dropped
+        (month, source file) pairs.
         """
-        rows = conform(rows, SALES_FACT).withColumn("mes_vendas", month_bucket("data_venda"))
-        return self.replace_partitions(
-            name, rows, FACT_PARTITIONS, "csv_file", order=["data_venda", "id_marca", "id_linha"]
+        stale = self.replace_partitions(
+            name, _fact_rows(rows), FACT_PARTITIONS, "source_file", order=["data_venda", "id_marca", "id_linha"]
         )
+        return [(m, k[len(_SOURCE_PREFIX):]) for m, k in stale]
+
+
+def _fact_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows with their partition columns: sale month and source-file key."""
+    month = month_bucket("data_venda").alias("mes_vendas", metadata={"comment": "First day of the sale month"})
+    source = source_partition(F.col("csv_file")).alias(
+        "source_file", metadata={"comment": "Partition key of the source file"}
+    )
+    return conform(fact, SALES_FACT).select(*FACT_COLUMNS, month, source)

@@ -211,3 +211,17 @@ def test_replacement_with_undated_rows_of_a_named_source(spark):
     want = [r for r in STORED if r[6] != "sales_2018.csv"] + [(3, "CAMPO", 1, "PERFUME", dt.date(2018, 5, 1), 1.0, "sales_2018.csv")]
     ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], want)
     assert ok, why
+
+
+def test_empty_source_name_is_its_own_source(spark):
+    # Made-up rows: a source named by the empty string beside rows without a source.
+    stored = STORED + [(5, "E", 1, "PERFUME", dt.date(2017, 3, 1), 1.0, ""), (5, "E", 1, "PERFUME", None, 2.0, "")]
+    wh = Warehouse(spark, new_workspace(spark, "test_empty_source"))
+    wh.create_fact("fact", spark.createDataFrame(stored, SALES_FACT))
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], stored)
+    assert ok, why
+    batch = spark.createDataFrame([(6, "F", 2, "LOÇÃO", dt.date(2017, 4, 1), 3.0, "")], SALES_FACT)
+    wh.replace_sources("fact", batch)
+    want = [r for r in stored if r[6] != ""] + [tuple(r) for r in batch.collect()]
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], want)
+    assert ok, why
