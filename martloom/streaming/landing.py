@@ -119,7 +119,13 @@ def start_fact_load(
 
 
 def start_monthly_totals(
-    spark: SparkSession, landing: str, checkpoint: str, outputs: str, available_now: bool = True, fmt: str = "csv"
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    outputs: str,
+    available_now: bool = True,
+    fmt: str = "csv",
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Running monthly totals of every valid landed row (no replacement), kept as streaming state.
 
@@ -128,7 +134,13 @@ def start_monthly_totals(
     writes the complete current totals to its own folder; the latest folder
     is the result.
     """
-    valid = validate(landed_stream(spark, landing, fmt)).filter("valid")
+    # The state holds one row per month whatever the data size (rows are
+    # pre-aggregated in each task before the shuffle), so it gets a small,
+    # fixed number of partitions. The stream runs in its own session so the
+    # caller's settings stay untouched; the checkpoint keeps the count.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    valid = validate(landed_stream(session, landing, fmt)).filter("valid")
     totals = valid.groupBy(month_bucket("data_venda").alias("mes_vendas")).agg(
         F.sum("qtd_venda").alias("total_qtd_vendas"), F.count(F.lit(1)).alias("n_rows")
     )
