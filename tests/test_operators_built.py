@@ -225,3 +225,26 @@ def test_empty_source_name_is_its_own_source(spark):
     want = [r for r in stored if r[6] != ""] + [tuple(r) for r in batch.collect()]
     ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], want)
     assert ok, why
+
+
+def test_failed_writes_leave_stored_tables_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, new_workspace(spark, "test_failures"))
+    wh.replace("t", spark.createDataFrame([(1, "a")], "x int, y string"))
+    broken = spark.createDataFrame([(2, "b")], "x int, y string").withColumn(
+        "y", F.when(F.col("x") == 2, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("y"))
+    )
+    with pytest.raises(Exception):
+        wh.replace("t", broken)
+    assert [tuple(r) for r in wh.table("t").collect()] == [(1, "a")]
+
+    wh.create_fact("fact", spark.createDataFrame(STORED, SALES_FACT))
+    before = [tuple(r) for r in wh.fact("fact").collect()]
+    bad_batch = spark.createDataFrame(BATCH, SALES_FACT).withColumn(
+        "marca", F.when(F.col("qtd_venda") == 8.0, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("marca"))
+    )
+    with pytest.raises(Exception):
+        wh.replace_sources("fact", bad_batch)
+    ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], before)
+    assert ok, why
