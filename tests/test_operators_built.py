@@ -248,3 +248,15 @@ def test_failed_writes_leave_stored_tables_unchanged(spark):
         wh.replace_sources("fact", bad_batch)
     ok, why = same_bag([tuple(r) for r in wh.fact("fact").collect()], before)
     assert ok, why
+
+
+def test_month_range_boundaries(spark):
+    from martloom.plans.sales import month_range
+
+    # Made-up rows around the edges of the range.
+    days = [dt.date(2017, 12, 31), dt.date(2018, 1, 1), dt.date(2018, 3, 31), dt.date(2018, 4, 1), None]
+    rows = [(1, "A", 1, "L", d, 1.0, "s.csv") for d in days]
+    wh = Warehouse(spark, new_workspace(spark, "test_range_edges"))
+    wh.create_fact("fact", spark.createDataFrame(rows, SALES_FACT))
+    got = sorted(r["data_venda"] for r in month_range(wh, "fact", "2018-01-01", "2018-03-31").collect())
+    assert got == [dt.date(2018, 1, 1), dt.date(2018, 3, 31)]
