@@ -260,3 +260,17 @@ def test_month_range_boundaries(spark):
     wh.create_fact("fact", spark.createDataFrame(rows, SALES_FACT))
     got = sorted(r["data_venda"] for r in month_range(wh, "fact", "2018-01-01", "2018-03-31").collect())
     assert got == [dt.date(2018, 1, 1), dt.date(2018, 3, 31)]
+
+
+def test_top_brands_tie_rules(spark):
+    from martloom.operators.trends import top_brands_by_month
+
+    # Made-up brands in one month: equal totals, a NULL id, a NULL total.
+    d = dt.date(2019, 5, 3)
+    rows = [
+        (2, "B", 1, "L", d, 5.0, "s"), (1, "Z", 1, "L", d, 5.0, "s"), (1, "A", 1, "L", d, 5.0, "s"),
+        (None, "N", 1, "L", d, 5.0, "s"), (3, "C", 1, "L", d, None, "s"), (4, "D", 1, "L", d, 9.0, "s"),
+        (5, "E", 1, "L", d, 1.0, "s"),
+    ]
+    got = [(r["rank_no"], r["id_marca"], r["marca"]) for r in top_brands_by_month(spark.createDataFrame(rows, SALES_FACT)).orderBy("rank_no").collect()]
+    assert got == [(1, 4, "D"), (2, 1, "A"), (3, 1, "Z"), (4, 2, "B"), (5, None, "N")]
