@@ -274,3 +274,24 @@ def test_top_brands_tie_rules(spark):
     ]
     got = [(r["rank_no"], r["id_marca"], r["marca"]) for r in top_brands_by_month(spark.createDataFrame(rows, SALES_FACT)).orderBy("rank_no").collect()]
     assert got == [(1, 4, "D"), (2, 1, "A"), (3, 1, "Z"), (4, 2, "B"), (5, None, "N")]
+
+
+def test_running_total_with_null_months(spark):
+    from martloom.operators.trends import brand_running_total
+
+    # Made-up months for one brand: NULL-only months before and between sales.
+    rows = [
+        (1, "A", 1, "L", dt.date(2019, 1, 5), None, "s"),
+        (1, "A", 1, "L", dt.date(2019, 2, 5), 2.0, "s"),
+        (1, "A", 1, "L", dt.date(2019, 3, 5), None, "s"),
+        (1, "A", 1, "L", dt.date(2019, 4, 5), -0.5, "s"),
+        (1, "A", 1, "L", None, 100.0, "s"),
+    ]
+    got = [(r["mes_vendas"], r["month_total"], r["running_total"])
+           for r in brand_running_total(spark.createDataFrame(rows, SALES_FACT)).orderBy("mes_vendas").collect()]
+    assert got == [
+        (dt.date(2019, 1, 1), None, None),
+        (dt.date(2019, 2, 1), 2.0, 2.0),
+        (dt.date(2019, 3, 1), None, 2.0),
+        (dt.date(2019, 4, 1), -0.5, 1.5),
+    ]
