@@ -295,3 +295,22 @@ def test_running_total_with_null_months(spark):
         (dt.date(2019, 3, 1), None, 2.0),
         (dt.date(2019, 4, 1), -0.5, 1.5),
     ]
+
+
+def test_year_over_year_edges(spark):
+    from martloom.operators.trends import line_year_over_year
+
+    # Made-up line months: a zero total a year back, a month with no year-back, a gap in between.
+    rows = [
+        (1, "A", 7, "L", dt.date(2018, 1, 9), 0.0, "s"),
+        (1, "A", 7, "L", dt.date(2018, 3, 9), 4.0, "s"),
+        (1, "A", 7, "L", dt.date(2019, 1, 9), 5.0, "s"),
+        (1, "A", 7, "L", dt.date(2019, 3, 9), 6.0, "s"),
+        (1, "A", 7, "L", dt.date(2019, 4, 9), 1.0, "s"),
+    ]
+    got = {r["mes_vendas"]: (r["last_year_total"], r["growth"])
+           for r in line_year_over_year(spark.createDataFrame(rows, SALES_FACT)).collect()}
+    assert got[dt.date(2019, 1, 1)] == (0.0, None)
+    assert got[dt.date(2019, 3, 1)] == (4.0, 0.5)
+    assert got[dt.date(2019, 4, 1)] == (None, None)
+    assert got[dt.date(2018, 3, 1)] == (None, None)
