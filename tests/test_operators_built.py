@@ -314,3 +314,27 @@ def test_year_over_year_edges(spark):
     assert got[dt.date(2019, 3, 1)] == (4.0, 0.5)
     assert got[dt.date(2019, 4, 1)] == (None, None)
     assert got[dt.date(2018, 3, 1)] == (None, None)
+
+
+def test_search_limit_applies_before_empty_items_drop(spark):
+    from martloom.operators.search import rejected_requests, search_items
+
+    # A made-up search response: a full item, null, {}, a partial item, an item with only other fields.
+    body = json.dumps({"shows": {"items": [
+        {"id": "s1", "name": "Dados", "description": "Semanal", "total_episodes": 12, "extra": 1},
+        None, {}, {"id": "s2", "name": "Tabelas"}, {"extra": 2},
+    ]}})
+    responses = spark.createDataFrame(
+        [(1, "dados", "show", "BR", 50, dt.datetime(2020, 1, 1), body),
+         (2, "dados", "show", "BR", 3, dt.datetime(2020, 1, 1), body),
+         (3, "dados", "show", "BR", 50, dt.datetime(2020, 1, 1), body[:30])],
+        "request_id bigint, term string, item_type string, market string, max_items int, fetched_at timestamp, body string",
+    )
+    got = sorted((tuple(r) for r in search_items(responses).collect()), key=lambda r: (r[0], r[1]))
+    assert got == [
+        (1, 0, "s1", "Dados", "Semanal", 12),
+        (1, 3, "s2", "Tabelas", None, None),
+        (1, 4, None, None, None, None),
+        (2, 0, "s1", "Dados", "Semanal", 12),
+    ]
+    assert [tuple(r)[0::4] for r in rejected_requests(responses).collect()] == [(3, "bad_json")]
