@@ -338,3 +338,22 @@ def test_search_limit_applies_before_empty_items_drop(spark):
         (2, 0, "s1", "Dados", "Semanal", 12),
     ]
     assert [tuple(r)[0::4] for r in rejected_requests(responses).collect()] == [(3, "bad_json")]
+
+
+def test_exact_keyword_semantics(spark):
+    from martloom.operators.episodes import keyword_rows, keyword_rows_folded
+    from martloom.schemas import EPISODE
+
+    # Made-up episodes probing wildcards, NULLs, case, accents and split matches.
+    eps = [
+        ("1", None, "parceria Grupo Boticário 2020", None, None, None, None, None),
+        ("2", "Grupo Boticário", None, None, None, None, None, None),
+        ("3", "Grupo", "Boticário", None, None, None, None, None),
+        ("4", "grupo boticario", "GRUPO  BOTICÁRIO", None, None, None, None, None),
+        ("5", "Grupo_Boticário", "Grupo%Boticário", None, None, None, None, None),
+        ("6", "GrupoBoticário", None, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(eps, EPISODE)
+    assert sorted(r["id"] for r in keyword_rows(df, "Grupo Boticário").collect()) == ["1", "2"]
+    assert sorted(r["id"] for r in keyword_rows(df, "Grupo_Boticário").collect()) == ["5"]
+    assert sorted(r["id"] for r in keyword_rows_folded(df, "Grupo Boticário").collect()) == ["1", "2", "4"]
