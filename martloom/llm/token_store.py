@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SHARD_IDS = 2_000_000  # ids in a shard, unless one document has more
 ROW_GROUP_BYTES = 32 << 20
-CACHED_WORDS = 1_200_000  # whose ids a worker process keeps
+CACHED_WORDS = 600_000  # whose ids a worker process keeps
 SHARD = (
     "part int, number int, first bigint, n_ids bigint, width int, low bigint, high bigint, doc_ids array<bigint>, "
     "pilots binary, fingerprints binary, places binary, ids binary"
@@ -164,10 +164,10 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_i
         for batch in batches:
             ids = batch.column(0).cast(pa.int64())
             part = np.searchsorted(cuts, ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), "right")
-            for at in range(0, batch.num_rows, 500):
-                runs = [run + end for run in encoder([x or "" for x in batch.column(1).slice(at, 500).to_pylist()])]
+            for at in range(0, batch.num_rows, 200):
+                runs = [run + end for run in encoder([x or "" for x in batch.column(1).slice(at, 200).to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[at : at + 500], pa.int32()), ids.slice(at, 500), pa.array([width] * len(runs), pa.int32()), pa.array(runs, pa.binary())],
+                    [pa.array(part[at : at + 200], pa.int32()), ids.slice(at, 200), pa.array([width] * len(runs), pa.int32()), pa.array(runs, pa.binary())],
                     names=["part", "doc_id", "width", "ids"],
                 )
 
