@@ -12,6 +12,7 @@ seen half done.
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 SHARD_IDS = 2_000_000  # ids in a shard, unless one document has more
 ROW_GROUP_BYTES = 32 << 20
-CACHED_WORDS = 600_000  # whose ids a worker process keeps
+CACHED_WORDS = 1_500_000  # whose ids a worker process keeps
 SHARD = (
     "part int, number int, first bigint, n_ids bigint, width int, low bigint, high bigint, doc_ids array<bigint>, "
     "pilots binary, fingerprints binary, places binary, ids binary"
@@ -65,7 +66,7 @@ def build_hash(keys: np.ndarray) -> np.ndarray:
         if not sizes[b]:
             break
         own = keys[order[ends[b] - sizes[b] : ends[b]]]
-        tries = 64
+        tries = 64 if len(own) > 1 else 1024
         for start in itertools.count(0):
             trial = np.arange(tries * start, tries * (start + 1))
             slots = _slot(own[None, :], trial[:, None], n)
@@ -99,6 +100,7 @@ def word_encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], str]:
     and the ids of a piece are worked out once: a word with a mark behind it from
     the word and the mark, and new words many at a time.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
