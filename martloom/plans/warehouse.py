@@ -5,11 +5,11 @@
   LOCATION``: a failed write leaves the old content in place, and readers
   never see a half-written table.
 * The fact table is partitioned by sale month and source file. Replacing a
-  source file writes only that file's new rows to a new load folder and swaps
-  partition locations in the catalog; untouched partitions are never read or
-  rewritten, so a daily load costs what it delivers, not what is stored.
-* Nothing here deletes files: superseded versions stay on storage until a
-  retention job removes them.
+  source file overwrites only the partitions that its new rows fall in and
+  drops those they no longer cover; other partitions are never rewritten, so a
+  daily load costs what it delivers, not what is stored.
+* Superseded versions of whole tables stay on storage until a retention job
+  removes them.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martloom.functions.dates import month_bucket
+from martloom.operators.joins import bounded_broadcast
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, conform
 
 # The fact table is partitioned by sale month and by a key derived from the
@@ -30,6 +31,7 @@ from martloom.schemas import FACT_COLUMNS, SALES_FACT, conform
 # partition of rows without a source.
 FACT_PARTITIONS = ["mes_vendas", "source_file"]
 _SOURCE_PREFIX = "s_"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def source_partition(csv_file: F.Column) -> F.Column:
@@ -174,51 +176,41 @@ class Warehouse:
     ) -> list[tuple]:
         """Make ``rows`` the whole content of every ``key`` value they hold; append rows with a NULL key.
 
-        Steps: write the rows with a key to a new load folder partitioned like
-        the table; drop every stored partition of those keys (including
-        partitions the new rows no longer cover) and add the new partitions,
-        in two catalog statements; append the NULL-key rows. Only partition
-        values reach the driver. Readers between the two statements miss those
-        keys briefly; a re-run with the same rows converges to the same table.
-        Returns the dropped partitions that no new partition replaced.
+        Spark's dynamic partition overwrite replaces the partitions that the new
+        rows fall in, in one job that changes nothing if it fails. Partitions
+        of the same keys that the new rows no longer cover are then dropped;
+        only those reach the driver, and they are returned. A re-run with the
+        same rows gives the same table.
         """
         q = self.qualified(name)
-        rows = rows.select(*self.table(name).columns)
+        stored = self.table(name)
+        rows = rows.select(*stored.columns)
         named = rows.filter(F.col(key).isNotNull())
-        folder = self._new_folder(name, "load")
+        covered = named.select(*(F.col(c).alias(f"_{c}") for c in partitions)).distinct()
+        keys = bounded_broadcast(named.select(key).distinct())
+        own = stored.select(*partitions).join(keys, key, "left_semi").distinct()
+        same = [own[c].eqNullSafe(covered[f"_{c}"]) for c in partitions]
+        stale = [tuple(r[c] for c in partitions) for r in own.join(covered, same, "left_anti").collect()]
+
         # Range partitioning on the partition columns and finer keys gives each
         # task a contiguous run of partitions (one file per partition) and
         # splits a hot partition across tasks. Its sampling pass is cheap
         # because a delivery is small next to the table.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        session = rows.sparkSession
+        n = int(session.conf.get("spark.sql.shuffle.partitions"))
         ordered = named.repartitionByRange(n, *partitions, *(order or []))
-        ordered.write.partitionBy(*partitions).parquet(folder)
-        written = (
-            self.spark.read.parquet(folder)
-            .select(*partitions, F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("dir"))
-            .distinct()
-            .collect()
-        )
-        new_parts = {tuple(r[c] for c in partitions): r["dir"] for r in written}
-        keys = sorted({p[partitions.index(key)] for p in new_parts})
-        old_parts = set()
-        if keys:
-            old = self.table(name).filter(F.col(key).isin(keys)).select(*partitions).distinct().collect()
-            old_parts = {tuple(r[c] for c in partitions) for r in old}
+        before = session.conf.get(OVERWRITE_MODE)
+        session.conf.set(OVERWRITE_MODE, "dynamic")
+        try:
+            ordered.write.mode("overwrite").insertInto(q)
+        finally:
+            session.conf.set(OVERWRITE_MODE, before)
 
         def spec(part):
             return "PARTITION (" + ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(partitions, part)) + ")"
 
-        # One statement drops every stored partition of the delivered keys,
-        # one adds the new ones: two catalog calls however many partitions.
-        stale = sorted(old_parts - set(new_parts), key=repr)
-        if old_parts:
-            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(spec(p) for p in sorted(old_parts, key=repr)))
-        if new_parts:
-            self.spark.sql(
-                f"ALTER TABLE {q} ADD IF NOT EXISTS "
-                + " ".join(f"{spec(p)} LOCATION {_sql_string(d)}" for p, d in sorted(new_parts.items(), key=repr))
-            )
+        if stale:
+            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(map(spec, stale)))
         self.spark.sql(f"REFRESH TABLE {q}")
         unnamed = rows.filter(F.col(key).isNull())
         if not unnamed.isEmpty():
