@@ -16,7 +16,7 @@ from martloom.operators.columns import tag_source
 from martloom.operators.joins import bounded_broadcast
 from martloom.plans.sales import FACT, store_summaries
 from martloom.plans.warehouse import Warehouse
-from martloom.schemas import FACT_COLUMNS, SALES_FACT, SALES_ROW
+from martloom.schemas import FACT_COLUMNS, SALES_FACT, SALES_ROW, conform
 from martloom.session import cut_lineage, new_workspace
 from martloom.sources.csv import read_csv, write_csv
 from martloom.sources.tables import read_table
@@ -72,7 +72,7 @@ FROM workbook_manifest m LEFT JOIN workbooks w ON w.path = replace(m.url, ' ', '
 def read_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every delivered workbook into typed sale rows; rejected workbooks listed with a reason."""
     wh = Warehouse(spark, new_workspace(spark, "read_xlsx"))
-    decoded = cut_lineage(decode_workbooks(read_table(spark, data_dir, STORE)))
+    decoded = decode_workbooks(read_table(spark, data_dir, STORE))
     rejected = decoded.filter(F.col("reject_reason").isNotNull()).select("file_id", "reject_reason")
     wh.replace("rejected_workbooks", rejected)
     return decoded.filter(F.col("reject_reason").isNull()).select("file_id", *SALES_ROW.fieldNames())
@@ -84,16 +84,19 @@ def land_workbooks(wh: Warehouse, manifest: DataFrame, store: DataFrame, landing
     Rows are tagged ``csv_file = <file_id>.csv`` after the manifest entry.
     Each source is written under its own folder of a new delivery; missing or
     unreadable workbooks are recorded in ``workbook_problems``. Returns the
-    delivery folder and the landed rows read back from CSV.
+    delivery folder and the landed rows read back from CSV. If no workbook gives
+    a row, nothing lands and the result is empty.
     """
     fetched = fetch(manifest, store, with_content=True)
     problems = fetched.filter(~F.col("found")).select("file_id", F.lit("not found").alias("reason"))
-    decoded = cut_lineage(decode_workbooks(fetched.filter("found").select("file_id", "content")))
+    decoded = decode_workbooks(fetched.filter("found").select("file_id", "content"))
     problems = problems.unionByName(
         decoded.filter(F.col("reject_reason").isNotNull()).select("file_id", F.col("reject_reason").alias("reason"))
     )
     wh.replace("workbook_problems", problems)
     rows = tag_source(decoded.filter(F.col("reject_reason").isNull()), "file_id")
+    if rows.isEmpty():
+        return landing, conform(rows.select(*FACT_COLUMNS), SALES_FACT)
     # Delivery folders are named by landing time in milliseconds: numeric and
     # sortable, as the landing loads expect.
     delivery = f"{landing.rstrip('/')}/delivery={time.time_ns() // 1_000_000:015d}"

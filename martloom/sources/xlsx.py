@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from martloom.operators.joins import delete_by_keys
+from martloom.session import cut_lineage
+
 SALE_COLUMNS = ["id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"]
 
 DECODED_SCHEMA = (
@@ -35,7 +39,8 @@ _NS = {
 _M = "{%s}" % _NS["m"]
 _CELL_REF = re.compile(r"^([A-Z]+)")
 _DAY_FIRST = re.compile(r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$")
-_WHOLE = re.compile(r"^\s*[+-]?\d+(\.0*)?\s*$")
+_WHOLE = re.compile(r"^\s*([+-]?[0-9]+)(\.0*)?\s*$")
+_NUMBER = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 
 # Day zero of the two spreadsheet date systems. The 1900 system counts a
 # non-existent 1900-02-29, so its serials from 61 on are one day ahead.
@@ -137,21 +142,24 @@ def _cell_value(c, strings: list[str]):
         return raw.strip() in ("1", "true")
     if kind == "e":
         return None
-    try:
-        return float(raw)
-    except ValueError:
-        return None
+    return _plain_number(raw)
+
+
+def _plain_number(raw: str) -> int | float | None:
+    """The number that a text states: exact if whole, None if it is no finite number."""
+    whole = _WHOLE.match(raw)
+    if whole:
+        return int(whole.group(1))
+    value = float(raw) if _NUMBER.match(raw) else math.inf
+    return value if math.isfinite(value) else None
 
 
 def iter_sheet_rows(content: bytes) -> tuple[bool, Iterator[list]]:
     """(uses 1904 dates, iterator of cell-value lists of the first sheet)."""
-    try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        names = set(z.namelist())
-        strings = _shared_strings(z, names)
-        path, date1904 = _first_sheet(z, names)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, OSError, EOFError) as e:
-        raise UnreadableWorkbook(str(e) or type(e).__name__) from e
+    z = zipfile.ZipFile(io.BytesIO(content))
+    names = set(z.namelist())
+    strings = _shared_strings(z, names)
+    path, date1904 = _first_sheet(z, names)
 
     def rows():
         with z.open(path) as fh:
@@ -176,13 +184,12 @@ def iter_sheet_rows(content: bytes) -> tuple[bool, Iterator[list]]:
 
 
 def _whole(v):
-    if v is None or isinstance(v, bool):
+    """A whole number that fits a bigint, else None."""
+    if isinstance(v, str):
+        v = _plain_number(v)
+    if v is None or isinstance(v, bool) or v != int(v):
         return None
-    if isinstance(v, float):
-        return int(v) if v.is_integer() else None
-    if isinstance(v, str) and _WHOLE.match(v):
-        return int(float(v))
-    return None
+    return int(v) if -(1 << 63) <= v < 1 << 63 else None
 
 
 def _text(v):
@@ -196,7 +203,7 @@ def _text(v):
 def _date(v, date1904: bool):
     if v is None or isinstance(v, bool):
         return None
-    if isinstance(v, float):
+    if isinstance(v, (int, float)):
         days = int(v)
         if date1904:
             return _EPOCH_1904 + dt.timedelta(days=days)
@@ -211,14 +218,9 @@ def _date(v, date1904: bool):
 
 
 def _number(v):
-    if v is None or isinstance(v, bool):
-        return None
-    if isinstance(v, float):
-        return v
-    try:
-        return float(str(v).strip())
-    except ValueError:
-        return None
+    if isinstance(v, str):
+        v = _plain_number(v)
+    return None if v is None or isinstance(v, bool) else float(v)
 
 
 def _empty(file_id: str | None = None, reason: str | None = None) -> pd.DataFrame:
@@ -231,13 +233,16 @@ def _empty(file_id: str | None = None, reason: str | None = None) -> pd.DataFram
 
 
 def decode_workbook(file_id: str, content: bytes) -> Iterator[pd.DataFrame]:
-    """Rows of one workbook in batches; a rejected workbook yields one row naming the reason."""
+    """Rows of one workbook in batches; whatever is wrong with it gives a last row that names the reason."""
     try:
-        date1904, rows = iter_sheet_rows(content)
-        header = next(rows, None)
-    except UnreadableWorkbook as e:
-        yield _empty(file_id, f"unreadable: {e}")
-        return
+        yield from _sale_rows(file_id, content)
+    except Exception as e:  # any damage rejects this workbook and no other
+        yield _empty(file_id, f"unreadable: {e or type(e).__name__}")
+
+
+def _sale_rows(file_id: str, content: bytes) -> Iterator[pd.DataFrame]:
+    date1904, rows = iter_sheet_rows(content)
+    header = next(rows, None)
     if header is None:
         yield _empty(file_id, "empty sheet")
         return
@@ -253,30 +258,30 @@ def decode_workbook(file_id: str, content: bytes) -> Iterator[pd.DataFrame]:
         i = pos[c]
         return r[i] if i < len(r) else None
 
-    try:
-        for r in rows:
-            if not any(v is not None for v in r):
-                continue
-            batch.append(
-                (
-                    file_id,
-                    _whole(cell(r, "id_marca")),
-                    _text(cell(r, "marca")),
-                    _whole(cell(r, "id_linha")),
-                    _text(cell(r, "linha")),
-                    _date(cell(r, "data_venda"), date1904),
-                    _number(cell(r, "qtd_venda")),
-                    None,
-                )
+    def frame() -> pd.DataFrame:
+        # Objects, so that ids beside empty cells don't turn into rounded floats.
+        return pd.DataFrame(batch, columns=["file_id", *SALE_COLUMNS, "reject_reason"], dtype=object)
+
+    for r in rows:
+        if not any(v is not None for v in r):
+            continue
+        batch.append(
+            (
+                file_id,
+                _whole(cell(r, "id_marca")),
+                _text(cell(r, "marca")),
+                _whole(cell(r, "id_linha")),
+                _text(cell(r, "linha")),
+                _date(cell(r, "data_venda"), date1904),
+                _number(cell(r, "qtd_venda")),
+                None,
             )
-            if len(batch) >= BATCH_ROWS:
-                yield pd.DataFrame(batch, columns=["file_id", *SALE_COLUMNS, "reject_reason"])
-                batch = []
-    except (ET.ParseError, zipfile.BadZipFile, EOFError, OSError, ValueError) as e:
-        yield _empty(file_id, f"unreadable: {e}")
-        return
+        )
+        if len(batch) >= BATCH_ROWS:
+            yield frame()
+            batch = []
     if batch:
-        yield pd.DataFrame(batch, columns=["file_id", *SALE_COLUMNS, "reject_reason"])
+        yield frame()
 
 
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -289,9 +294,12 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode ``files`` (file_id, content) into sale rows plus one row per rejected workbook.
 
     Each workbook becomes its own task input, so workbooks decode in parallel.
-    Sale rows have a NULL ``reject_reason``.
+    Sale rows have a NULL ``reject_reason``. A workbook is taken whole or not at
+    all: rows read before the damage in a rejected one are dropped.
     """
     spark = files.sparkSession
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = files.select("file_id", "content").repartition(n, "file_id")
-    return spread.mapInPandas(_decode_partition, DECODED_SCHEMA)
+    decoded = cut_lineage(spread.mapInPandas(_decode_partition, DECODED_SCHEMA))
+    rejected = decoded.filter("reject_reason IS NOT NULL")
+    return delete_by_keys(decoded.filter("reject_reason IS NULL"), rejected.select("file_id").distinct(), "file_id").unionByName(rejected)
