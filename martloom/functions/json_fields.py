@@ -11,12 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_END = "end of document"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, NULL when the text is not valid JSON.
+
+    Spark's parser stops after the first document and ignores what follows. So
+    the text is parsed as the first of two array elements: if anything but the
+    document is in it, the second one isn't found in its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def path(v: Column, *keys: str) -> Column:
