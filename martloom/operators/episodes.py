@@ -73,10 +73,8 @@ def release_cadence(episodes: DataFrame) -> DataFrame:
 def language_mix(episodes: DataFrame) -> DataFrame:
     """Per show and language: episode count and share of the show's episodes."""
     per_lang = episodes.groupBy("show_id", "language").agg(F.count(F.lit(1)).alias("n_episodes"))
-    per_show = episodes.groupBy("show_id").agg(F.count(F.lit(1)).alias("_show_n"))
-    return per_lang.join(per_show, "show_id").select(
-        "show_id", "language", "n_episodes", (F.col("n_episodes") / F.col("_show_n")).alias("share")
-    )
+    of_show = F.sum("n_episodes").over(Window.partitionBy("show_id"))
+    return per_lang.select("show_id", "language", "n_episodes", (F.col("n_episodes") / of_show).alias("share"))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

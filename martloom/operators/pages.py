@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import json_fields as J
+from martloom.operators.joins import delete_by_keys, rows_with_keys
 from martloom.session import cut_lineage
 
 # Status of a walked chain, in the order the checks apply at each page.
@@ -115,21 +116,22 @@ def walk_chains(
     """
     nodes = page_nodes(pages)
     stored = nodes.groupBy("show_id").agg(F.count(F.lit(1)).alias("pages_stored"))
-    sized = nodes.join(stored, "show_id")
+    big_stored = stored.filter(F.col("pages_stored") > small_show_pages)
 
-    small = sized.filter(F.col("pages_stored") <= small_show_pages)
+    # The few large shows are told apart before any shuffle by show, so none of
+    # them is ever gathered in one task.
+    small = delete_by_keys(nodes, big_stored.select("show_id"), "show_id")
     walked = cut_lineage(
-        small.select("show_id", "page_url", "page_no", "flag", "next_url", "nid", "pages_stored")
+        small.select("show_id", "page_url", "page_no", "flag", "next_url", "nid")
         .groupBy("show_id")
         .applyInPandas(_walk_one_show, WALK_SCHEMA)
     )
     report = walked.filter(F.col("status").isNotNull()).select(*REPORT_COLUMNS)
     path = walked.filter(F.col("status").isNull()).select("show_id", "nid", "chain_pos")
 
-    big_stored = stored.filter(F.col("pages_stored") > small_show_pages)
     longest = big_stored.agg(F.max("pages_stored")).first()[0]
     if longest:
-        big_nodes = nodes.join(big_stored.select("show_id"), "show_id")
+        big_nodes = rows_with_keys(nodes, big_stored.select("show_id"), "show_id")
         big_report, big_path = _walk_by_doubling(big_nodes, big_stored, longest)
         report = report.unionByName(big_report)
         path = path.unionByName(big_path)
