@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.dates import month_bucket
-from martloom.operators.batches import latest_delivery_rows, validate
+from martloom.operators.batches import latest_delivery_rows, source_keys, validate
+from martloom.operators.joins import rows_with_keys
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS
 from martloom.sources.csv import with_dialect
@@ -74,17 +75,21 @@ def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFr
     """Apply one micro-batch of landed rows to the stored fact table.
 
     Rows are parsed and checked; invalid rows and rows without a source file
-    go to quarantine; for every source file only its latest delivery in the
-    batch counts (deliveries arrive in landing order, so this equals applying
-    them one by one); its rows replace the stored rows of that source,
-    dropping months it no longer covers. Quarantine and archive records are
-    written per batch id, so replaying a batch leaves the same tables.
+    go to quarantine. The others are staged. For every source file in the batch
+    the latest delivery staged so far counts, with the parts of it that earlier
+    batches brought; its rows replace the stored rows of that source, dropping
+    months it no longer covers. So a delivery may be split over batches, and an
+    older one that arrives late changes nothing. Everything is written per batch
+    id, so replaying a batch leaves the same tables.
     """
     checked = validate(batch).persist()
     try:
         bad = checked.filter(~F.col("valid") | F.col("csv_file").isNull())
         bad.write.mode("overwrite").parquet(_batch_folder(outputs, "quarantine", batch_id))
-        counted = latest_delivery_rows(checked.filter(F.col("csv_file").isNotNull()))
+        good = checked.filter(F.col("valid") & F.col("csv_file").isNotNull())
+        good.write.mode("overwrite").parquet(_batch_folder(outputs, "staged", batch_id))
+        staged = batch.sparkSession.read.parquet(f"{outputs}/staged").filter(F.col("batch") <= batch_id)
+        counted = latest_delivery_rows(rows_with_keys(staged, source_keys(good), "csv_file"))
         wh.replace_sources(fact_table, counted.select(*FACT_COLUMNS))
         archive = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")
