@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     tokens = free_name(docs, "n_tokens")
     domain = free_name(docs, "domain")
     counted = docs.withColumn(tokens, mixing.count_tokens(F.col("text"))).withColumn(domain, mixing.last_digit_domain(F.col("source")))
-    mixed = mixing.mix(cut_lineage(counted), [domain, "lang", "source"], jobs.MIX_WEIGHTS, tokens)
+    mixed = mixing.mix(counted, [domain, "lang", "source"], jobs.MIX_WEIGHTS, tokens)
     return mixed.select(*(f"`{c}`" for c in docs.columns))
 
 

@@ -120,6 +120,7 @@ def mix(
     partly = plan.where("need >= 1")
     keyed = docs.select(leaf.alias("leaf"), F.col(f"d.{tokens}").alias("tokens"), *(F.col(f"d.{c}") for c in identity)).alias("d")
     keyed = keyed.join(hint(partly.select("leaf", "whole")), "leaf").select("leaf", "tokens", order(F.col("whole")).alias("key"))
+    keyed = cut_lineage(keyed)
     ends = _ends(keyed, partly.select("leaf", "need"), small)
     plan = cut_lineage(plan.join(ends, "leaf", "left")).alias("p")
 

@@ -107,4 +107,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, name: str =
     placed = sent.withColumn("slot", slot.cast("long")).join(F.broadcast(offsets), ["shard", "part"]).select(
         F.col("row").alias(row), F.struct("shard", (F.col("slot") + F.col("offset")).alias("slot")).alias(name)
     )
-    return stored.join(placed, row).drop(row)
+    # The exchange: a place for each row is no table to broadcast.
+    return stored.join(placed.hint("merge"), row).drop(row)

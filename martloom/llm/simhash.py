@@ -241,4 +241,4 @@ def one_of_each(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
     first = groups.groupBy(group.alias("g")).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col(row))).alias("first")
     )
-    return stored.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").drop(row)
+    return stored.join(first.select(F.col("first")[row].alias(row)).hint("merge"), row, "left_semi").drop(row)
