@@ -39,8 +39,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, page_id: str = "pag
     Payloads are the UTF-8 bytes of ``html``, NULL as none. Among records with
     equal payloads of at least 1000 bytes, that with the largest id is the
     response; rows without an id or with that same id are responses of their
-    own. ``date`` is the crawl time, as in 2024-01-31T00:00:00Z. A payload is
-    the last thing in a file line by line, so Spark's text writer makes the files.
+    own. ``date`` is the crawl time, as in 2024-01-31T00:00:00Z. A record of a
+    text payload is itself text, so Spark's text writer makes the files.
     """
     p = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     p = p.withColumn("size", F.octet_length("html").cast("long")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
