@@ -77,16 +77,16 @@ def language_mix(episodes: DataFrame) -> DataFrame:
     return per_lang.select("show_id", "language", "n_episodes", (F.col("n_episodes") / of_show).alias("share"))
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+def snapshot_diff(old: DataFrame, new: DataFrame, fields: list[str] = EPISODE_FIELDS) -> DataFrame:
     """Per id: 'added', 'removed' or 'changed' when its sets of distinct rows differ.
 
-    Both sides are tagged and grouped on all eight fields (NULL equal to NULL),
+    Both sides are tagged and grouped on all ``fields`` (NULL equal to NULL),
     so no wide join is needed and repeated rows collapse map-side.
     """
-    tagged = old.select(*EPISODE_FIELDS, F.lit(1).alias("_side")).unionByName(
-        new.select(*EPISODE_FIELDS, F.lit(2).alias("_side"))
+    tagged = old.select(*fields, F.lit(1).alias("_side")).unionByName(
+        new.select(*fields, F.lit(2).alias("_side"))
     ).filter(F.col("id").isNotNull())
-    per_row = tagged.groupBy(*EPISODE_FIELDS).agg(
+    per_row = tagged.groupBy(*fields).agg(
         F.bit_or("_side").alias("_sides"),
         F.count(F.when(F.col("_side") == 1, 1)).alias("_n_old"),
         F.count(F.when(F.col("_side") == 2, 1)).alias("_n_new"),

@@ -26,16 +26,18 @@ def rejected_requests(responses: DataFrame, items_path: tuple[str, ...] = ("show
     )
 
 
-def search_items(responses: DataFrame, items_path: tuple[str, ...] = ("shows", "items")) -> DataFrame:
-    """One row per kept item: request_id, pos, and the listed show fields.
+def search_items(
+    responses: DataFrame, items_path: tuple[str, ...] = ("shows", "items"), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per kept item: request_id, pos, the request's columns in ``keep``, and the listed show fields.
 
     The request's ``max_items`` cap applies to positions before empty items
     are dropped, so fewer rows than the cap may come back.
     """
     capped = explode_items(
-        responses, "body", ["request_id", "max_items"], items_path, SHOW_ITEM_FIELDS
+        responses, "body", ["request_id", "max_items", *keep], items_path, SHOW_ITEM_FIELDS
     ).filter(F.col("item_pos") < F.col("max_items"))
-    return capped.select("request_id", F.col("item_pos").alias("pos"), *SHOW_ITEM_FIELDS)
+    return capped.select("request_id", F.col("item_pos").alias("pos"), *keep, *SHOW_ITEM_FIELDS)
 
 
 def show_frequency(items: DataFrame, responses: DataFrame) -> DataFrame:
@@ -49,3 +51,11 @@ def show_frequency(items: DataFrame, responses: DataFrame) -> DataFrame:
         F.min("pos").cast("int").alias("best_pos"),
         F.countDistinct("market").alias("n_markets"),
     )
+
+
+def reported_totals(responses: DataFrame) -> DataFrame:
+    """Every show found, with the newest episode total that a search reported for it (NULL if none did)."""
+    items = search_items(responses, keep=("fetched_at",)).filter(F.col("id").isNotNull())
+    newest = F.struct("fetched_at", "request_id", -F.col("pos"))
+    total = F.max_by("total_episodes", F.when(F.col("total_episodes").isNotNull(), newest))
+    return items.groupBy(F.col("id").alias("show_id")).agg(total.alias("reported_total"))

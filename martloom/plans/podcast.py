@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions import json_fields as J
+from martloom.functions.dates import month_bucket
+from martloom.functions.text import fold_text
 from martloom.operators import episodes as ep
 from martloom.operators import pages as pg
 from martloom.operators import search as se
 from martloom.operators import sketches
 from martloom.operators.flatten import flatten_objects
 from martloom.operators.joins import bounded_broadcast
+from martloom.operators.mentions import mentions
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import EPISODE, EPISODE_FIELDS, SHOW, conform
 from martloom.session import cut_lineage, new_workspace
@@ -28,6 +31,8 @@ KEYWORD = "Grupo Boticário"
 SEARCH = "search_responses"
 PAGES = "episode_pages"
 STORED_EPISODES = "podcast_episodes"
+STORED_SHOWS = "podcast_shows"
+FACT = "sales_raw_data"
 
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -117,6 +122,23 @@ FROM search_responses r LEFT JOIN s USING (request_id) GROUP BY r.term, r.market
 """
 
 
+def show_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows added, removed or changed between the stored snapshot and what the searches give now."""
+    new = se.search_items(read_table(spark, data_dir, SEARCH))
+    return ep.snapshot_diff(read_table(spark, data_dir, STORED_SHOWS), new, SHOW.fieldNames())
+
+
+SHOW_SNAPSHOT_DIFF_SQL = "WITH s AS (" + SHOW_SEARCH_SNAPSHOT_SQL + """),
+o AS (SELECT id, COUNT(*) AS n, list_sort(list(DISTINCT {'n': name, 'd': description, 't': total_episodes})) AS rows
+      FROM podcast_shows WHERE id IS NOT NULL GROUP BY id),
+w AS (SELECT id, COUNT(*) AS n, list_sort(list(DISTINCT {'n': name, 'd': description, 't': total_episodes})) AS rows
+      FROM s WHERE id IS NOT NULL GROUP BY id)
+SELECT id, CASE WHEN o.n IS NULL THEN 'added' WHEN w.n IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       COALESCE(o.n, 0) AS n_old, COALESCE(w.n, 0) AS n_new
+FROM o FULL JOIN w USING (id) WHERE o.rows IS DISTINCT FROM w.rows
+"""
+
+
 def flatten_show_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every non-empty search item as a column, nested objects as dotted names."""
     responses = read_table(spark, data_dir, SEARCH)
@@ -188,6 +210,29 @@ def show_episode_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def show_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each show found by the search must have its episode list fetched, and why.
+
+    ``new``: no page is stored; ``failed``: its page chain is malformed;
+    ``incomplete``: the search reports more episodes than are stored; else ``current``.
+    """
+    pages, report, path, nodes = _walk(spark, data_dir)
+    episodes = list_episodes(pages, path, nodes).groupBy("show_id").agg(F.countDistinct("id").alias("_n"))
+    good = F.col("chain") == pg.OK
+    stored = report.select("show_id", F.col("status").alias("chain")).join(episodes, "show_id", "left")
+    stored = stored.withColumn("stored_episodes", F.when(good, F.coalesce("_n", F.lit(0)).cast("bigint")))
+    status = (
+        F.when(F.col("chain").isNull(), "new")
+        .when(~good, "failed")
+        .when(F.col("reported_total") > F.col("stored_episodes"), "incomplete")
+        .otherwise("current")
+    )
+    shows = se.reported_totals(read_table(spark, data_dir, SEARCH))
+    return shows.join(stored, "show_id", "left").select(
+        "show_id", status.alias("status"), "reported_total", "stored_episodes"
+    )
+
+
 def episodes_by_show_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode count and listening time per show and release month."""
     return ep.by_show_month(ep.unique_show_episodes(_chain_episodes(spark, data_dir)))
@@ -286,6 +331,26 @@ def keyword_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.keyword_mentions_by_month(_episodes(spark, data_dir), KEYWORD)
 
 
+def brand_mentions_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes that mention each brand under any of its names, beside the brand's sales, month by month."""
+    sales = read_table(spark, data_dir, FACT).filter(F.col("id_marca").isNotNull())
+    spellings = sales.select("id_marca", "marca").dropna().distinct()
+    brands = spellings.select("id_marca", fold_text("marca").alias("brand")).distinct()
+    dated = _episodes(spark, data_dir).dropna(subset=["id", "release_date"])
+    month = month_bucket("release_date").alias("mes")
+    texts = dated.select("id", month, F.explode(F.array("name", "description")).alias("text")).distinct()
+    texts = texts.select("id", "mes", fold_text("text").alias("text"))
+    mentioned = mentions(texts, "text", brands, "brand").groupBy("id_marca", "mes").agg(
+        F.countDistinct("id").alias("n_episodes")
+    )
+    sold = sales.dropna(subset=["data_venda"]).groupBy("id_marca", month_bucket("data_venda").alias("mes")).agg(
+        F.sum("qtd_venda").alias("total_qtd_vendas")
+    )
+    return sold.join(mentioned, ["id_marca", "mes"], "full").select(
+        "id_marca", "mes", F.coalesce("n_episodes", F.lit(0)).cast("bigint").alias("n_episodes"), "total_qtd_vendas"
+    )
+
+
 def episode_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored episode ids occurring more than once, and whether their copies disagree."""
     return ep.duplicate_ids(_episodes(spark, data_dir))

@@ -16,6 +16,7 @@ TABLES = [
     "search_responses",
     "episode_pages",
     "podcast_episodes",
+    "podcast_shows",
 ]
 
 

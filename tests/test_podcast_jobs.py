@@ -19,6 +19,7 @@ SQL_CASES = [
     (podcast.show_search_snapshot, podcast.SHOW_SEARCH_SNAPSHOT_SQL),
     (podcast.search_show_frequency, podcast.SEARCH_SHOW_FREQUENCY_SQL),
     (podcast.search_terms_report, podcast.SEARCH_TERMS_REPORT_SQL),
+    (podcast.show_snapshot_diff, podcast.SHOW_SNAPSHOT_DIFF_SQL),
     (podcast.keyword_filter, podcast.KEYWORD_FILTER_SQL),
     (podcast.episode_duplicate_ids, podcast.EPISODE_DUPLICATE_IDS_SQL),
     (podcast.csv_roundtrip, podcast.CSV_ROUNDTRIP_SQL),
