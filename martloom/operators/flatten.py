@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -34,20 +35,29 @@ def flatten_objects(df: DataFrame, item: str, keep: list[str]) -> DataFrame:
     JSON reader, which merges the shapes of all objects on the executors (a
     field with conflicting types becomes its JSON text). Scalars keep their
     inferred type; arrays are kept whole as JSON text (not exploded), and an
-    empty object has no leaves, so it gives no column.
+    empty object has no leaves, so it gives no column. Keys that differ only by
+    case stay apart: they are read in a session that tells case apart, and a
+    column whose name is taken gets a number behind it.
     """
     spark = df.sparkSession
     folder = f"{shared_dir(spark)}/martloom/stages/{uuid.uuid4().hex}"
     df.select(F.to_json(F.struct(*keep, F.col(item).alias("_item"))).alias("value")).write.text(folder)
-    parsed = spark.read.json(folder)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    parsed = exact.read.json(folder)
     originals = {name: df.schema[name].dataType for name in keep}
     kept = [F.col(name).cast(originals[name]).alias(name) for name in keep]
-    if "_item" not in parsed.columns or not isinstance(parsed.schema["_item"].dataType, T.StructType):
-        return parsed.select(*kept)
-    cols = []
-    for keys, dtype in sorted(_leaves(parsed.schema["_item"].dataType), key=lambda kv: kv[0]):
+    shape = parsed.schema["_item"].dataType if "_item" in parsed.columns else None
+    leaves = _leaves(shape) if isinstance(shape, T.StructType) else []
+    cols, taken = [], {name.lower() for name in keep}
+    for keys, dtype in sorted(leaves, key=lambda kv: kv[0]):
         value = _field(F.col("_item"), keys)
         if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
             value = F.to_json(value)
-        cols.append(value.alias(".".join(keys)))
-    return parsed.select(*kept, *cols)
+        plain = ".".join(keys)
+        name = next(n for n in itertools.chain([plain], (f"{plain}_{k}" for k in itertools.count(2))) if n.lower() not in taken)
+        taken.add(name.lower())
+        cols.append(value.alias(name))
+    flat = f"{folder}-flat"
+    parsed.select(*kept, *cols).write.parquet(flat)
+    return spark.read.parquet(flat)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martloom.functions.dates import month_bucket
 from martloom.operators import quality, sketches, summaries, trends
 from martloom.operators.batches import latest_delivery_rows, source_keys, validate
-from martloom.operators.joins import delete_by_keys, rows_with_keys
+from martloom.operators.joins import bounded_broadcast, delete_by_keys, rows_with_keys
 from martloom.operators.replace import counted_batch_rows, stale_source_months
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SUMMARY_SCHEMAS, conform
@@ -540,32 +540,49 @@ SELECT id_marca, marca, id_linha, linha, data_venda, qtd_venda, csv_file FROM co
 """
 
 
-def sales_incremental_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brand-month summary after a landing load, updated from per-source partial totals.
+BRAND_MONTH = "sales_by_brand_month"
+PARTIALS = "sales_brand_month_partials"
+
+
+def _partials(rows: DataFrame) -> DataFrame:
+    """Brand-month totals of each source file, the partition column last."""
+    totals = summaries.with_month(rows).groupBy("mes_vendas", "id_marca", "marca", "csv_file").agg(
+        F.sum("qtd_venda").alias("total_qtd_vendas")
+    )
+    return totals.select("mes_vendas", "id_marca", "marca", "total_qtd_vendas", "csv_file")
+
+
+def _brand_months(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("mes_vendas", "id_marca", "marca").agg(F.sum("total_qtd_vendas").alias("total_qtd_vendas"))
+
 
-    The summary keeps partial totals per (source file, month, brand) in a
-    table partitioned by source file. A load swaps in new partials for the
-    sources it delivers (partials of rows without a source are appended) and
-    re-aggregates the partials, so no fact row of an untouched source file is
-    read again and only the delivered sources' partitions are written.
+def store_brand_months(wh: Warehouse, fact: DataFrame) -> None:
+    """Store the brand-month summary by month, and the totals of each source file that it adds up."""
+    wh.create_partitioned(PARTIALS, _partials(fact), ["csv_file"])
+    wh.create_partitioned(BRAND_MONTH, _brand_months(wh.table(PARTIALS)), ["mes_vendas"])
+
+
+def update_brand_months(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Bring the stored brand-month summary up to date with a load of ``rows``.
+
+    Only months in which a delivered source file had or has rows are added up and
+    written again, from the stored totals of the source files.
     """
+    new = cut_lineage(_partials(rows))
+    old = rows_with_keys(wh.table(PARTIALS), source_keys(new), "csv_file")
+    touched = cut_lineage(old.select("mes_vendas").unionByName(new.select("mes_vendas")).distinct())
+    wh.replace_partitions(PARTIALS, new, ["csv_file"], "csv_file", order=["mes_vendas"])
+    months = bounded_broadcast(touched.withColumnRenamed("mes_vendas", "_month"))
+    again = wh.table(PARTIALS).join(months, F.col("mes_vendas").eqNullSafe(F.col("_month")), "left_semi")
+    wh.refresh_partitions(BRAND_MONTH, _brand_months(again), "mes_vendas", touched)
+    return wh.table(BRAND_MONTH).select(*SUMMARY_SCHEMAS[BRAND_MONTH].fieldNames())
+
+
+def sales_incremental_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand-month summary after a landing load, updated without rereading untouched source files."""
     wh = _warehouse(spark, "sales_incremental_summaries")
-    keys = ["mes_vendas", "id_marca", "marca", "csv_file"]
-
-    def partials(rows: DataFrame) -> DataFrame:
-        return summaries.with_month(rows).groupBy(*keys).agg(
-            F.sum("qtd_venda").alias("total_qtd_vendas"), F.count(F.lit(1)).alias("n_rows")
-        ).select("mes_vendas", "id_marca", "marca", "total_qtd_vendas", "n_rows", "csv_file")
-
-    wh.create_partitioned("sales_brand_month_partials", partials(_fact(spark, data_dir)), ["csv_file"])
-    rows = counted_batch_rows(read_table(spark, data_dir, BATCHES)).select(*FACT_COLUMNS)
-    wh.replace_partitions("sales_brand_month_partials", partials(rows), ["csv_file"], "csv_file", order=["mes_vendas"])
-    brand_month = (
-        wh.table("sales_brand_month_partials")
-        .groupBy("mes_vendas", "id_marca", "marca")
-        .agg(F.sum("total_qtd_vendas").alias("total_qtd_vendas"))
-    )
-    return wh.replace("sales_by_brand_month", brand_month, SUMMARY_SCHEMAS["sales_by_brand_month"])
+    store_brand_months(wh, _fact(spark, data_dir))
+    return update_brand_months(wh, counted_batch_rows(read_table(spark, data_dir, BATCHES)).select(*FACT_COLUMNS))
 
 
 SALES_INCREMENTAL_SUMMARIES_SQL = _COUNTED_SQL + """

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from martloom.functions.dates import month_bucket
 from martloom.operators.joins import bounded_broadcast
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, conform
+from martloom.session import cut_lineage
 
 # The fact table is partitioned by sale month and by a key derived from the
 # source file name; ``csv_file`` itself stays an ordinary column, so every
@@ -192,30 +193,46 @@ class Warehouse:
         same = [own[c].eqNullSafe(covered[f"_{c}"]) for c in partitions]
         stale = [tuple(r[c] for c in partitions) for r in own.join(covered, same, "left_anti").collect()]
 
-        # Range partitioning on the partition columns and finer keys gives each
-        # task a contiguous run of partitions (one file per partition) and
-        # splits a hot partition across tasks. Its sampling pass is cheap
-        # because a delivery is small next to the table.
+        self._overwrite(name, named, partitions, order)
+        self._drop(name, partitions, stale)
+        unnamed = rows.filter(F.col(key).isNull())
+        if not unnamed.isEmpty():
+            unnamed.write.insertInto(q)
+        return stale
+
+    def refresh_partitions(self, name: str, rows: DataFrame, partition: str, touched: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions listed in ``touched``; others keep their files."""
+        rows = cut_lineage(rows.select(*self.table(name).columns))
+        self._overwrite(name, rows, [partition])
+        filled = rows.select(F.col(partition).alias("_filled")).distinct()
+        emptied = touched.join(filled, F.col(partition).eqNullSafe(F.col("_filled")), "left_anti").select(partition)
+        self._drop(name, [partition], [tuple(r) for r in emptied.collect()])
+
+    def _overwrite(self, name: str, rows: DataFrame, partitions: list[str], order: list[str] | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, in one job that changes nothing if it fails.
+
+        Range partitioning on the partition columns and finer keys gives each task a
+        contiguous run of partitions (one file per partition) and splits a hot
+        partition across tasks. Its sampling pass is cheap because a delivery is
+        small next to the table.
+        """
         session = rows.sparkSession
         n = int(session.conf.get("spark.sql.shuffle.partitions"))
-        ordered = named.repartitionByRange(n, *partitions, *(order or []))
+        ordered = rows.repartitionByRange(n, *partitions, *(order or []))
         before = session.conf.get(OVERWRITE_MODE)
         session.conf.set(OVERWRITE_MODE, "dynamic")
         try:
-            ordered.write.mode("overwrite").insertInto(q)
+            ordered.write.mode("overwrite").insertInto(self.qualified(name))
         finally:
             session.conf.set(OVERWRITE_MODE, before)
 
+    def _drop(self, name: str, partitions: list[str], values: list[tuple]) -> None:
         def spec(part):
             return "PARTITION (" + ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(partitions, part)) + ")"
 
-        if stale:
-            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(map(spec, stale)))
-        self.spark.sql(f"REFRESH TABLE {q}")
-        unnamed = rows.filter(F.col(key).isNull())
-        if not unnamed.isEmpty():
-            unnamed.write.insertInto(q)
-        return stale
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS " + ", ".join(map(spec, values)))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     # -- the month-partitioned fact table ---------------------------------
     def create_fact(self, name: str, fact: DataFrame) -> DataFrame:

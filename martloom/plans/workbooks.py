@@ -35,8 +35,11 @@ def fetch(manifest: DataFrame, store: DataFrame, with_content: bool = False) ->
 
     The manifest (bounded, checked before broadcasting) is shipped to the
     tasks that scan the store, so file contents never go through a shuffle;
-    entries without a file come from an anti join on the small side.
+    entries without a file come from an anti join on the small side. Of files
+    stored under one path, the latest counts.
     """
+    latest = store.groupBy("path").agg(F.max(F.struct("modified_at", "file_id")).alias("_latest"))
+    store = store.join(bounded_broadcast(latest.select("_latest.file_id")), "file_id", "left_semi")
     wanted = manifest.select("file_id", "url", encode_url(F.col("url")).alias("fetched_url"))
     files = store.select(
         F.col("path").alias("fetched_url"),
@@ -65,7 +68,8 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 FETCH_URLS_SQL = """
 SELECT m.file_id, m.url, replace(m.url, ' ', '%20') AS fetched_url, w.path IS NOT NULL AS found,
        CAST(octet_length(w.content) AS BIGINT) AS n_bytes, md5(w.content) AS md5
-FROM workbook_manifest m LEFT JOIN workbooks w ON w.path = replace(m.url, ' ', '%20')
+FROM workbook_manifest m LEFT JOIN (
+  SELECT * FROM workbooks QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1) w ON w.path = replace(m.url, ' ', '%20')
 """
 
 

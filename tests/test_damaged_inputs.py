@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martloom.functions import json_fields
+from martloom.operators.flatten import flatten_objects
 from martloom.plans import podcast
+from martloom.plans.sales import store_brand_months, update_brand_months
 from martloom.plans.warehouse import Warehouse
-from martloom.plans.workbooks import land_workbooks
+from martloom.plans.workbooks import fetch, land_workbooks
 from martloom.schemas import SALES_FACT
 from martloom.session import new_workspace
 from martloom.sources.xlsx import decode_workbooks
@@ -119,3 +121,40 @@ def test_podcast_load_matches_a_plain_walk(spark, mid_dir):
     mentions = [e for e in episodes if podcast.KEYWORD in (e[1] or "") or podcast.KEYWORD in (e[2] or "")]
     ok, why = same_bag([tuple(r) for r in podcast.podcast_end_to_end(spark, mid_dir).collect()], mentions)
     assert ok and mentions, why
+
+
+def test_a_load_rewrites_only_the_months_it_touches(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_brand_months"))
+    day = [dt.date(2017, m, 5) for m in (1, 2, 3, 4)]
+    stored = [_sale(day[0], 1.0, "a.csv"), _sale(day[1], 2.0, "a.csv"), _sale(day[1], 3.0, "b.csv")]
+    stored += [_sale(day[2], 4.0, "b.csv"), _sale(day[3], 5.0, "a.csv"), _sale(None, 6.0, None)]
+    store_brand_months(wh, spark.createDataFrame(stored, SALES_FACT))
+
+    def files():
+        rows = wh.table("sales_by_brand_month").select("mes_vendas", "_metadata.file_path").collect()
+        return {r["mes_vendas"]: r["file_path"] for r in rows}
+
+    before = files()
+    # The new delivery of a.csv no longer covers April.
+    new = [_sale(day[0], 10.0, "a.csv"), _sale(day[1], 20.0, "a.csv"), _sale(None, 7.0, "a.csv")]
+    got = update_brand_months(wh, spark.createDataFrame(new, SALES_FACT)).collect()
+    totals = {r["mes_vendas"]: r["total_qtd_vendas"] for r in got}
+    first = [d.replace(day=1) for d in day]
+    assert totals == {first[0]: 10.0, first[1]: 23.0, first[2]: 4.0, None: 13.0}
+    after = files()
+    assert after[first[2]] == before[first[2]]
+    assert after[first[0]] != before[first[0]]
+
+
+def test_the_latest_file_of_a_path_is_fetched(spark):
+    manifest = spark.createDataFrame([("f", "http://files/a b.xlsx"), ("g", "http://files/none.xlsx")], "file_id string, url string")
+    stored = [(f"w{k}", "http://files/a%20b.xlsx", bytes(k), dt.datetime(2020, 1, k)) for k in (1, 3, 2)]
+    store = spark.createDataFrame(stored, "file_id string, path string, content binary, modified_at timestamp")
+    got = {(r["file_id"], r["found"], r["n_bytes"]) for r in fetch(manifest, store).collect()}
+    assert got == {("f", True, 3), ("g", False, None)}
+
+
+def test_keys_that_differ_by_case_stay_apart(spark):
+    raw = spark.createDataFrame([(1, '{"id": "x", "Id": 7, "pos": 9}')], "pos int, raw string")
+    out = flatten_objects(raw.select("pos", json_fields.parse(F.col("raw")).alias("item")), "item", ["pos"])
+    assert out.first().asDict() == {"pos": 1, "id_2": "x", "Id": 7, "pos_2": 9}
