@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SHARD_IDS = 2_000_000  # ids in a shard, unless one document has more
 ROW_GROUP_BYTES = 32 << 20
-CACHED_WORDS = 1_200_000  # whose ids a worker process keeps
+CACHED_WORDS = 1_330_000  # whose ids a worker process keeps; at 1.4 million the dict doubles its memory
 SHARD = (
     "part int, number int, first bigint, n_ids bigint, width int, low bigint, high bigint, doc_ids array<bigint>, "
     "pilots binary, fingerprints binary, places binary, ids binary"
