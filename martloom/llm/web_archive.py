@@ -2,22 +2,27 @@
 
 Every page becomes a WARC record. A payload that occurs again is written once, as
 the response of the page with the largest id; the others are revisit records that
-refer to it. Archives are read as streams of lines: a payload of any size comes
+refer to it. Archives are read as streams of bytes: a payload of any size comes
 out as rows of bounded size, numbered within their record, each with the digest
-of the payload up to there, and no record is ever held whole.
+of the payload up to there, and no payload is ever held whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT_BYTES = 1000
 CHUNK_BYTES = 1 << 20
+LINE_BYTES = 1 << 16  # read at once of a line that is skipped
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 CHUNK = (
     "record_id string, record_type string, target string, refers_to string, chunk_no int, chunk binary, "
@@ -70,85 +75,113 @@ def write_archives(pages: DataFrame, folder: str, date: str, page_id: str = "pag
     p.select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").text(folder)
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path as Spark writes it, and the path within."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+class _Lines(io.RawIOBase):
+    """The lines of a text column as one stream of bytes."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.lines = (part for b in batches for x in b.column(0) for part in (x.as_buffer(), b"\n"))
+        self.rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        while not len(self.rest):
+            line = next(self.lines, None)
+            if line is None:
+                return 0
+            self.rest = memoryview(line).cast("B")
+        n = min(len(into), len(self.rest))
+        into[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
+def _chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
+    """Rows of ``CHUNK`` from an archive. A record that the archive breaks off has no last chunk."""
+    fresh = True  # at the start of a line
+    while line := archive.readline(LINE_BYTES):
+        begins, fresh = fresh and line.startswith(b"WARC/"), line.endswith(b"\n")
+        if not begins:
+            continue
+        head: dict[str, str] = {}
+        while (line := archive.readline()).strip():
+            name, _, rest = line.decode("utf-8", "replace").partition(":")
+            head[name.strip().lower()] = rest.strip()
+        left = int(head.get("content-length", 0))
+        in_http, begins = "application/http" in head.get("content-type", ""), True
+        while in_http and left and (line := archive.readline(min(left, LINE_BYTES))):
+            left -= len(line)
+            in_http, begins = not begins or line.strip() != b"", line.endswith(b"\n")
+        revisit = head["warc-type"] == "revisit"
+        number, total, digest, more = 0, 0, hashlib.sha1(), True
+        while more:
+            wanted = min(left, chunk_bytes)
+            body = archive.read(wanted)
+            left, total = left - len(body), total + len(body)
+            digest.update(body)
+            more = left > 0 and len(body) == wanted
+            yield (
+                head.get("warc-record-id"), head["warc-type"], head.get("warc-target-uri"), head.get("warc-refers-to"), number, body,
+                int(head.get("payload-length", 0)) if revisit else total,
+                head.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else digest.hexdigest(), left == 0,
+            )
+            number += 1
+
+
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The payloads of WARC files under ``folder`` as rows of ``record_id`` and ``chunk_no``.
 
     ``payload_bytes`` and ``sha1`` are those of the payload up to the end of the
     chunk, so the ``last`` chunk of a record has those of all of it. A record
     without payload has one empty chunk; a revisit record's has the length and
-    digest that the record states. Files are compressed, so that Spark gives each
-    to one task from its start to its end.
+    digest that the record states. Each file is read by one task from its start
+    to its end, decompressed as it goes. From a store that only Spark can open
+    the files come line by line, and there a line has to fit in memory.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        size = 0
-
-        def out() -> pa.RecordBatch:
-            nonlocal rows, size
-            kinds = [pa.string()] * 4 + [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
-            names = [c.split()[0] for c in CHUNK.split(", ")]
-            batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-            rows, size = [], 0
-            return batch
-
-        head: dict[str, str] | None = None  # of the open record
-        left = 0  # bytes of its block still to come
-        in_http, held, held_bytes, number, total, digest = False, [], 0, 0, 0, hashlib.sha1()
-
-        def chunk(last: bool) -> tuple:
-            nonlocal held, held_bytes, number
-            body, held, held_bytes, number = b"".join(held), [], 0, number + 1
-            revisit = head["warc-type"] == "revisit"
-            return (
-                head.get("warc-record-id"), head["warc-type"], head.get("warc-target-uri"), head.get("warc-refers-to"), number - 1, body,
-                int(head.get("payload-length", 0)) if revisit else total,
-                head.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else digest.hexdigest(), last,
-            )
-
-        for batch in batches:
-            for value in batch.column(0):
-                line = value.as_buffer().to_pybytes() + b"\n"
-                if head is None:
-                    if line.startswith(b"WARC/"):
-                        head = {}
-                    continue
-                if not left:  # among the record's own headers
-                    name, colon, rest = line.decode("utf-8", "replace").partition(":")
-                    if colon:
-                        head[name.strip().lower()] = rest.strip()
-                        continue
-                    left = int(head.get("content-length", 0))
-                    in_http, number, total, digest = "application/http" in head.get("content-type", ""), 0, 0, hashlib.sha1()
-                    if left:
-                        continue
-                    line = b""
-                piece, left = line[:left], left - min(left, len(line))
-                if in_http:
-                    in_http = piece.strip() != b""
-                else:
-                    for at in range(0, len(piece), chunk_bytes):
-                        part = piece[at : at + chunk_bytes]
-                        if held and held_bytes + len(part) > chunk_bytes:
-                            rows.append(chunk(False))
-                            size += chunk_bytes
-                            if size > 8 * chunk_bytes:
-                                yield out()
-                        digest.update(part)
-                        held.append(part)
-                        held_bytes += len(part)
-                        total += len(part)
-                if not left:
-                    size += held_bytes + 200
-                    rows.append(chunk(True))
-                    head = None
-                    if size > 8 * chunk_bytes:
-                        yield out()
-        if rows:
-            yield out()
-
-    lines = spark.read.option("lineSep", "\n").schema("value string").text(folder)
-    return lines.select(F.col("value").cast("binary")).mapInArrow(parse, CHUNK)
+    names = [c.split()[0] for c in CHUNK.split(", ")]
+    kinds = [pa.string()] * 4 + [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
+
+    def batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        table = lambda: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names=names)
+        for row in rows:
+            held.append(row)
+            size += len(row[5]) + 200
+            if size > 8 * chunk_bytes:
+                yield table()
+                held, size = [], 0
+        if held:
+            yield table()
+
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for path in batch.column(0).to_pylist():
+                    store, name = _store(path)
+                    with io.BufferedReader(store.open_input_stream(name), LINE_BYTES) as archive:
+                        yield from _chunks(archive, chunk_bytes)
+
+        return batched(rows())
+
+    def from_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched(_chunks(io.BufferedReader(_Lines(batches), LINE_BYTES), chunk_bytes))
+
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    first = files.first()
+    try:
+        if first:
+            _store(first.path)
+    except (OSError, ValueError):
+        lines = spark.read.option("lineSep", "\n").schema("value string").text(folder)
+        return lines.select(F.col("value").cast("binary")).mapInArrow(from_lines, CHUNK)
+    return files.mapInArrow(from_files, CHUNK)
 
 
 def page_records(chunks: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -275,7 +276,11 @@ def test_suffix_order_of_repetitive_text():
         assert follow == sorted(follow) and sorted(order) == starts.tolist()
 
 
-def test_archives_round_trip_in_chunks(spark):
+def _only_spark_opens(path: str):
+    raise OSError(path)
+
+
+def test_archives_round_trip_in_chunks(spark, monkeypatch):
     long = "<p>\r\n\r\nWARC/1.1\r\n" + "é\n" * 40_000
     pages = [(1, long), (2, "tiny"), (3, "tiny"), (4, long), (5, None), (6, ""), (7, "\r\n"), (8, long), (None, long)]
     folder = new_workspace(spark, "test_archives")
@@ -291,11 +296,31 @@ def test_archives_round_trip_in_chunks(spark):
     assert b"".join(bytes(p.chunk) for p in parts) == long.encode() and len(parts) > 20
     assert max(len(p.chunk) for p in parts) <= 5000
     assert [p.sha1 for p in parts][0] == hashlib.sha1(bytes(parts[0].chunk)).hexdigest()
+    with monkeypatch.context() as patched:
+        patched.setattr(web_archive, "_store", _only_spark_opens)
+        by_line = web_archive.read_chunks(spark, folder, chunk_bytes=5000)
+        assert Counter(map(tuple, by_line.collect())) == Counter(map(tuple, chunks.collect()))
     empty = new_workspace(spark, "test_archives")
     web_archive.write_archives(table.limit(0), empty, "2024-01-31T00:00:00Z")
     assert web_archive.read_chunks(spark, empty).count() == 0
 
 
+def test_archived_payload_without_line_feeds_is_never_held_whole(spark, tmp_path):
+    size, block = 600 << 20, b"x" * (1 << 20)
+    head = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\n"
+    with open(tmp_path / "a b.warc.gz", "wb") as file:  # one gzip member for each record, as crawlers write them
+        with gzip.GzipFile(fileobj=file, mode="wb", compresslevel=1) as member:
+            member.write((head % (1, size)).encode())
+            for _ in range(size // len(block)):
+                member.write(block)
+            member.write(b"\r\n\r\n")
+        with gzip.GzipFile(fileobj=file, mode="wb") as member:
+            member.write((head % (2, 3)).encode() + b"end\r\n\r\n")
+    chunks = web_archive.read_chunks(spark, str(tmp_path))
+    found = chunks.groupBy("record_id").agg(F.count("*"), F.max(F.length("chunk")), F.max("payload_bytes"), F.max("last")).collect()
+    assert {tuple(r) for r in found} == {("<urn:page:1>", 600, 1 << 20, size, True), ("<urn:page:2>", 1, 3, 3, True)}
+
+
 def test_pipeline_stages_handle_odd_rows(spark, docs, nothing, tmp_path):
     import corpus_pipeline
 
