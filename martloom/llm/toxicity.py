@@ -59,28 +59,87 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.logits(documents), -30, 30)))
 
 
+def _telling(
+    documents: list[np.ndarray], labels: np.ndarray, expected: np.ndarray, alone: float, paired: float
+) -> np.ndarray:
+    """Terms of which more or fewer documents are toxic than ``expected``, and both terms of pairs of which more are.
+
+    ``expected`` is the probability of each document. ``alone`` and ``paired``
+    are the standard deviations that count as evidence; there are far more pairs.
+    """
+    excess, spread = labels - expected, expected * (1 - expected)
+    sizes = [len(d) for d in documents]
+    flat, owner = np.concatenate(documents), np.repeat(np.arange(len(documents)), sizes)
+    total = lambda of: np.bincount(flat, of[owner], BUCKETS)
+    found = np.abs(total(excess)) > alone * np.sqrt(total(spread) + 1)
+    # A pair's spread is at least one, so its unexplained toxic documents alone have to outweigh the evidence.
+    open_ = np.where((labels == 1) & (excess > 0.05), excess, 0)
+    able = np.flatnonzero(total(open_) > paired)
+    place = np.full(BUCKETS, -1)
+    place[able] = np.arange(len(able))
+    docs = [p[p >= 0] for p in (place[d] for d in documents)]
+    flat, owner = np.concatenate(docs), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    order = np.argsort(flat, kind="stable")
+    holders = np.split(owner[order], np.cumsum(np.bincount(flat, minlength=len(able)))[:-1]) if len(able) else []
+
+    def together(rows: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Sums of a number of each document over those of the given that hold a term, for all terms."""
+        if not len(rows):
+            return np.zeros(len(able))
+        return np.bincount(np.concatenate([docs[r] for r in rows]), np.repeat(of[rows], [len(docs[r]) for r in rows]), len(able))
+
+    for term, rows in enumerate(holders):
+        hopeful = together(rows[open_[rows] > 0], open_) > paired
+        hopeful[: term + 1] = False
+        if hopeful.any():
+            other = hopeful & (together(rows, excess) > paired * np.sqrt(np.maximum(together(rows, spread), 0) + 1))
+            if other.any():
+                found[able[term]] = True
+                found[able[other]] = True
+    return found
+
+
 def fit(
     documents: list[np.ndarray], labels: np.ndarray, rank: int = 4, steps: int = 1500, batch: int = 256, rate: float = 0.02,
-    decay: float = 2e-3, evidence: float = 4.0, seed: int = 0,
+    decay: float = 2e-3, evidence: float = 4.0, pair_evidence: float = 7.0, rounds: int = 3, seed: int = 0,
 ) -> FactorizationMachine:
     """Mini-batch Adam on the logistic loss.
 
-    Only terms are used that occur more often or more rarely in toxic documents
-    than chance explains, by ``evidence`` standard deviations: the many terms of
-    a long text would drown the few that matter. Equal documents count once.
-    Both classes weigh the same in total. Without documents of both classes
-    every score is one half.
+    The many terms of a long text would drown the few that matter, so a term
+    needs evidence, by itself or beside another: toxic documents have to be more
+    or fewer than chance explains, by ``evidence`` standard deviations for a term
+    and ``pair_evidence`` for a pair. What the model then leaves unexplained is
+    searched again, for up to ``rounds`` fits, as loud terms hide quiet ones.
+    Equal documents count once. Both classes weigh the same in total. Without
+    documents of both classes every score is one half.
     """
     once = list({(d.tobytes(), int(y)): i for i, (d, y) in enumerate(zip(documents, labels))}.values())
     documents, labels = [documents[i] for i in once], np.asarray(labels)[once]
-    rng = np.random.default_rng(seed)
     share = labels.mean() if len(labels) else 0.0
     model = FactorizationMachine(0.0, np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, rank), np.float32))
     if not 0 < share < 1:
         return model
-    seen = np.bincount(np.concatenate(documents), minlength=BUCKETS)
-    toxic = np.bincount(np.concatenate([d for d, y in zip(documents, labels) if y]), minlength=BUCKETS)
-    used = np.flatnonzero(np.abs(toxic - seen * share) > evidence * np.sqrt(seen * share * (1 - share) + 1))
+    expected, used = np.full(len(labels), share), np.zeros(BUCKETS, bool)
+    for k in range(rounds):
+        # Beside a loud term every other looks telling, so pairs are for what single terms leave.
+        more = used | _telling(documents, labels, expected, evidence, pair_evidence if k else np.inf)
+        if k and (more == used).all():
+            break
+        used = more
+        model = _fit_terms(documents, labels, np.flatnonzero(used), rank, steps, batch, rate, decay, seed)
+        # The classes weighed the same; their true shares give the probabilities.
+        logits = np.concatenate([model.logits(documents[i : i + 256]) for i in range(0, len(documents), 256)])
+        expected = 1 / (1 + np.exp(-np.clip(logits + np.log(share / (1 - share)), -30, 30)))
+    return model
+
+
+def _fit_terms(
+    documents: list[np.ndarray], labels: np.ndarray, used: np.ndarray, rank: int, steps: int, batch: int, rate: float, decay: float,
+    seed: int,
+) -> FactorizationMachine:
+    """A model in which only the terms ``used`` have a weight and a vector."""
+    rng, share = np.random.default_rng(seed), labels.mean()
+    model = FactorizationMachine(0.0, np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, rank), np.float32))
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
     compact = [p[p >= 0] for p in (place[d] for d in documents)]

@@ -203,6 +203,18 @@ def test_toxicity_model_generalises(docs, nothing):
     assert toxicity.score(nothing, model).count() == 0
 
 
+@pytest.mark.parametrize("alone", [76, 194])  # with 194 each word is exactly as toxic as the average document
+def test_pair_of_neutral_words_is_toxic(alone):
+    rng = random.Random(3)
+    marks = [(["gorp"], 1)] * 86 + [(["mel", "tov"], 1)] * 24 + [(["mel"], 0)] * alone + [(["tov"], 0)] * alone  # made-up words
+    marks += [([], 0)] * (1000 - len(marks))
+    found = [toxicity.terms(" ".join([_prose(rng, 30), *m])) for m, _ in marks]
+    model = toxicity.fit(found, np.array([y for _, y in marks]))
+    share = lambda *m: (model.scores([toxicity.terms(" ".join([_prose(rng, 30), *m])) for _ in range(200)]) >= 0.5).mean()
+    assert share("mel", "tov") > 0.9 and share("gorp") > 0.9
+    assert max(share("mel"), share("tov"), share()) < 0.1
+
+
 def test_quality_network_generalises(docs, nothing):
     texts, labels = _labelled(["$$$ $$$", "!!! ???"])
     bodies = [t.encode() for t in texts]
