@@ -203,7 +203,7 @@ def linked_fingerprints(prints: DataFrame, reach: int, column: str = "fingerprin
 
 def near_duplicates(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: list[str] | None = None,
-    shingle: int = 3, reach: int = 2,
+    shingle: int = 3, reach: int = 2, group: str | None = None,
 ) -> DataFrame:
     """``keep`` columns of every document with its ``fingerprint`` and ``component_id``.
 
@@ -212,6 +212,8 @@ def near_duplicates(
     Texts without words (NULL, empty, white space) have fingerprint zero and
     link like any other. A row without an id still links others; a component
     without any id has a NULL ``component_id``. Repeated rows stay repeated.
+    ``group`` names a further column that tells all components apart, also those
+    without ids.
     """
     keep = keep or [doc_id]
     fp, cid = free_name(docs, "fingerprint"), free_name(docs, "component_id")
@@ -224,7 +226,8 @@ def near_duplicates(
     )
     # Most components are one fingerprint, so their ids are known without gathering them.
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("smallest"))
-    classes = placed.join(firsts, "root").select(F.col("fingerprint").alias("_print"), F.col("smallest").alias(cid))
+    extra = [F.col("root").alias(group)] if group else []
+    classes = placed.join(firsts, "root").select(F.col("fingerprint").alias("_print"), F.col("smallest").alias(cid), *extra)
     return marked.join(classes, marked[fp] == F.col("_print")).drop("_print")
 
 
@@ -235,10 +238,8 @@ def one_of_each(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
     """
     row = free_name(docs, "row")
     stored = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
-    groups = near_duplicates(stored, keep=["doc_id", row], shingle=shingle, reach=reach)
-    cid, fp = groups.columns[-1], groups.columns[-2]
-    group = F.coalesce(F.col(cid).cast("string"), F.concat(F.lit("-"), F.col(fp).cast("string")))
-    first = groups.groupBy(group.alias("g")).agg(
+    groups = near_duplicates(stored, keep=["doc_id", row], shingle=shingle, reach=reach, group="group")
+    first = groups.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col(row))).alias("first")
     )
     return stored.join(first.select(F.col("first")[row].alias(row)).hint("merge"), row, "left_semi").drop(row)

@@ -99,6 +99,17 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert simhash.one_of_each(nothing).count() == 0
 
 
+def test_one_of_near_duplicates_without_ids_stays(spark):
+    rng = random.Random(1)
+    text = _prose(rng, 400)
+    copies = [text, *(f"{text} {_prose(rng, 1)}" for _ in range(40))]
+    rows = spark.createDataFrame([(None, t) for t in copies], "doc_id long, text string")
+    found = simhash.near_duplicates(rows, group="group").collect()
+    groups = {r.group for r in found}
+    assert len(groups) < len({r.fingerprint for r in found})
+    assert simhash.one_of_each(rows).count() == len(groups)
+
+
 def test_tree_search_finds_every_link():
     rng = np.random.default_rng(1)
     points = rng.integers(0, 1 << 63, 6000, np.uint64)
