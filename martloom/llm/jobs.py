@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.llm import byte_network, decontamination, mixing, repeats, rules, sharding, simhash, token_store, toxicity, web_archive
+from martloom.llm import (
+    byte_network, decontamination, manifest, mixing, ranking, repeats, rules, sharding, simhash, templates, token_store, toxicity, web_archive,
+)
 from martloom.llm.labelled import in_fold, training_sample
 from martloom.session import cut_lineage, new_workspace
 from martloom.sources.tables import read_table
@@ -17,6 +20,7 @@ MIX_PATH = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"lang": {"en": 2.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 END_OF_TEXT = 2
 CRAWL_DATE = "2024-01-31T00:00:00Z"
+UPPER, LOWER = string.ascii_uppercase, string.ascii_lowercase
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +107,27 @@ def web_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "web_records")
     web_archive.write_archives(read_table(spark, data_dir, "pages"), folder, CRAWL_DATE)
     return web_archive.page_records(web_archive.read_chunks(spark, folder))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of the documents, lower-case the texts of a third of them, and find which no longer lead to its root."""
+    digest = lambda text: manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(changed, digest(F.translate("text", UPPER, LOWER))).alias("seen")
+    )
+    return manifest.check(manifest.build(rows, "lang", "doc_id")).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = templates.extract(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
