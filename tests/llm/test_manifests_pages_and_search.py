@@ -119,7 +119,7 @@ def _page(i: int, story: str) -> str:
 
 
 def test_main_text_is_what_a_site_template_leaves_open(spark):
-    stories = [f"Story &amp; <b>num</b>ber {i}<br>goes \n on &lt;here&gt; " + "and on " * 20 for i in range(12)]
+    stories = [f"Story &amp; <b>num</b>ber {i}<br>goes \n on &lt;here&gt; " + f"and {i} " * 20 for i in range(12)]
     rows = [(i, f"http://Site.example/{i}", _page(i, s)) for i, s in enumerate(stories)]
     rows += [
         (100, None, None), (101, "nonsense", ""), (102, "http://one.example", "<p>Only <i>this</i>&nbsp;text"),
@@ -131,7 +131,7 @@ def test_main_text_is_what_a_site_template_leaves_open(spark):
     assert found.columns == ["text", "url", "_text"]
     texts = {r["text"]: r["_text"] for r in found.collect()}
     for i in range(12):
-        assert texts[i] == f"Title {i} Story & number {i} goes on <here> " + ("and on " * 20).strip()
+        assert texts[i] == f"Title {i} Story & number {i} goes on <here> " + (f"and {i} " * 20).strip()
     assert [texts[i] for i in range(100, 105)] == ["", "", "Only this text", "Head Body", "plain &am"]
     assert found.count() == 18 and templates.extract(pages.limit(0)).count() == 0
 
