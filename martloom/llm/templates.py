@@ -124,7 +124,7 @@ def _number(*parts: object) -> int:
 
 
 def page_tokens(html: str) -> Iterator[tuple]:
-    """Path, text (NULL for elements, 0 for the page as a whole), occurrences, two parts of the vector, slot text, mark of the main text."""
+    """Path (NULL for the page as a whole), text (NULL for elements), two parts of the vector, slot text, mark of the main text."""
     elements, blocks = read_page(html)
     texts, sizes = Counter(), Counter()
     for block in blocks:
@@ -133,10 +133,10 @@ def page_tokens(html: str) -> Iterator[tuple]:
             for end in (i for i, c in enumerate(block.path + "/") if c == "/" and i):
                 sizes[block.path[:end]] += len(block.text)
     page, mark = _number(html), 1 << _number(*sorted(texts)) % 62
-    counted = [("", 0, 1), *((path, None, n) for path, n in elements.items()), *((path, text, n) for (path, text), n in texts.items())]
+    counted = [(None, None, 1), *((path, None, n) for path, n in elements.items()), *((path, text, n) for (path, text), n in texts.items())]
     shares = {n: _number(page, n) for _, _, n in counted}
     for path, text, n in counted:
-        yield path, text, shares[n] & 0x7FFFFFFF, (shares[n] >> 32) & 0x7FFFFFFF, sizes[path] if text is None else 0, mark
+        yield path, text, shares[n] & 0x7FFFFFFF, (shares[n] >> 32) & 0x7FFFFFFF, sizes[path] if path and text is None else 0, mark
 
 
 def host_of(url: Column) -> Column:
@@ -167,10 +167,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     tokens = cut_lineage(
         found.groupBy("host", "path", "text").agg(
             F.struct(F.sum("low"), F.sum("high")).alias("vector"), F.count("*").alias("n_pages"), F.sum("size").alias("size"), n_texts.alias("texts")
-        ).where((F.col("path") == "") | F.col("text").isNull() | (F.col("texts") >= LEAST_TEXTS))
+        ).where(F.col("text").isNull() | (F.col("texts") >= LEAST_TEXTS))
     )
-    hosts = tokens.where("path = ''").select("host", F.col("vector").alias("whole"), F.col("n_pages").alias("pages"))
-    common = tokens.where("path != ''").join(bounded_broadcast(hosts, MAX_HOSTS), "host").where("n_pages * 100 >= pages")
+    hosts = tokens.where("path IS NULL").select("host", F.col("vector").alias("whole"), F.col("n_pages").alias("pages"))
+    common = tokens.where("path IS NOT NULL").join(bounded_broadcast(hosts, MAX_HOSTS), "host").where("n_pages * 100 >= pages")
     elements = common.where("text IS NULL")
 
     name = F.regexp_extract("path", r"([^/.]*)[^/]*$", 1)
