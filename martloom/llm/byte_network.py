@@ -21,8 +21,9 @@ STEP = 4  # bytes between filter positions; a filter covers two steps
 CHUNK = 1024
 WIDTH = 8  # numbers that stand for a byte
 FILTERS = 32
-MAX_LABELLED = 8_000  # documents that a model is fitted on
-TRAIN_CHUNKS = 24  # of a longer training document, spread evenly over it
+MAX_LABELLED = 8_000  # documents that a model is fitted on, each with its whole text
+MAX_LABELLED_BYTES = 64 << 20  # of their texts together
+BLOCK = 256  # chunks whose filter replies are held at a time
 
 
 def chunks_of(text: bytes) -> np.ndarray:
@@ -60,7 +61,7 @@ class ByteNetwork:
         at = reply.argmax(axis=1)
         return np.take_along_axis(reply, at[:, None], axis=1)[:, 0] + self.shift, at
 
-    def scores(self, texts: list[bytes], block: int = 256) -> np.ndarray:
+    def scores(self, texts: list[bytes], block: int = BLOCK) -> np.ndarray:
         """The probability of good quality of each text, in memory that doesn't depend on the texts' lengths."""
         total, most = np.zeros((len(texts), FILTERS), np.float32), np.zeros((len(texts), FILTERS), np.float32)
         parts = [chunks_of(x) for x in texts]
@@ -95,7 +96,6 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 900, batch: int = 6
     if not len(labels):
         return net
     parts = [chunks_of(x) for x in texts]
-    parts = [p[np.linspace(0, len(p) - 1, min(len(p), TRAIN_CHUNKS)).astype(int)] for p in parts]
     weights = [net.bytes, net.filters, net.shift, net.out, net.bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
@@ -103,7 +103,8 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 900, batch: int = 6
         chunks = np.concatenate([parts[r] for r in rows])
         sizes = np.array([len(parts[r]) for r in rows])
         starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(rows)), sizes)
-        raw, at = net.matches(chunks, where=True)
+        found = [net.matches(chunks[i : i + BLOCK], where=True) for i in range(0, len(chunks), BLOCK)]
+        raw, at = (np.concatenate(x) for x in zip(*found))
         pooled = np.maximum(raw, 0)
         most = np.maximum.reduceat(pooled, starts)
         seen = np.concatenate([np.add.reduceat(pooled, starts) / sizes[:, None], most], axis=1)
@@ -125,28 +126,16 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 900, batch: int = 6
 
 
 def train(sample: DataFrame, **settings) -> ByteNetwork:
-    """Fit on a bounded sample of ``text`` and ``label``. Of a very long text only the chunks to train on are sent."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for x in batch.column(0):
-                chunks = chunks_of(x.as_py())
-                if len(chunks) > TRAIN_CHUNKS:
-                    chunks = chunks[np.linspace(0, len(chunks) - 1, TRAIN_CHUNKS).astype(int)]
-                    texts.append(chunks[0].tobytes() + b"".join(c[STEP:].tobytes() for c in chunks[1:]))
-                else:
-                    texts.append(x.as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), batch.column(1)], names=["text", "label"])
-
-    rows = sample.selectExpr("CAST(text AS BINARY) AS text", "label").mapInArrow(cut, "text binary, label int").toArrow()
+    """Fit on the whole texts of a bounded sample of ``text`` and ``label``; without rows, scores tell nothing."""
+    rows = sample.selectExpr("CAST(text AS BINARY) AS text", "label").toArrow()
     return fit([x.as_py() for x in rows.column("text")], rows.column("label").to_numpy(), **settings)
 
 
 def score(docs: DataFrame, net: ByteNetwork, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns (default: all) of every document with its ``score`` from 0 to 1; 1 is good quality.
 
-    A NULL text is scored as an empty one, which is a chunk of padding.
+    A NULL text is scored as an empty one, which is a chunk of padding. Repeated
+    documents get equal scores, and an empty table gives an empty one.
     ``score`` gets underscores in front if the name is taken.
     """
     keep = keep or docs.columns

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martloom.llm import (
     byte_network, decontamination, manifest, mixing, ranking, repeats, rules, sharding, simhash, templates, token_store, toxicity, web_archive,
 )
-from martloom.llm.labelled import in_fold, training_sample
+from martloom.llm.labelled import in_fold, training_sample, within_bytes
 from martloom.session import cut_lineage, new_workspace
 from martloom.sources.tables import read_table
 
@@ -77,6 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     usable = ~in_fold(F.col("doc_id"), 4, 2)
     sample = training_sample(docs, read_table(spark, data_dir, "labels"), "quality", usable, byte_network.MAX_LABELLED)
+    sample = within_bytes(sample, byte_network.MAX_LABELLED_BYTES)
     scored = byte_network.score(docs, byte_network.train(sample), keep=["doc_id"])
     return scored.select(
         "doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

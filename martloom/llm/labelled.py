@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.session import cut_lineage
+
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int, text: str = "text") -> DataFrame:
     """``text`` and ``label`` of up to ``most`` labelled documents, as many of each class as there are up to half.
@@ -25,3 +27,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the given fold, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
+
+
+def within_bytes(sample: DataFrame, most: int) -> DataFrame:
+    """The whole documents of a ``training_sample``, in the order of a hash of their ids, whose texts fit into ``most`` bytes together.
+
+    A document that alone takes over an eighth of that isn't used.
+    """
+    sample = cut_lineage(sample)
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")  # over the sizes of a sample of bounded length
+    sizes = sample.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") <= most // 8)
+    chosen = sizes.withColumn("total", F.sum("size").over(order)).where(F.col("total") <= most).select("doc_id")
+    return sample.join(F.broadcast(chosen), "doc_id")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 SHARD_IDS = 2_000_000  # ids in a shard, unless one document has more
 ROW_GROUP_BYTES = 32 << 20
 CACHED_WORDS = 1_330_000  # whose ids a worker process keeps; at 1.4 million the dict doubles its memory
+CACHED_CHARS = 16_000_000  # of those words together, so that long ones don't pile up
+ENDS_PLAIN = frozenset(string.ascii_letters)
 SHARD = (
     "part int, number int, first bigint, n_ids bigint, width int, low bigint, high bigint, doc_ids array<bigint>, "
     "pilots binary, fingerprints binary, places binary, ids binary"
@@ -97,8 +100,9 @@ def word_encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], str]:
 
     For vocabularies that drop white space and case and split letters from
     marks. No token spans a space or line end there, so texts are cut at those
-    and the ids of a piece are worked out once: a word with a mark behind it from
-    the word and the mark, and new words many at a time.
+    and the ids of a piece are worked out once, new words many at a time. A word
+    with a mark behind it is made of the word and the mark if it ends in a plain
+    letter; after others the mark's ids can depend on the letter.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer
@@ -108,6 +112,7 @@ def word_encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], str]:
     run = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind)
     border = run("\0")
     known: dict[str, bytes] = {"": b""}
+    n_chars = 0
 
     def learn(words: list[str]) -> None:
         groups = [words[at : at + 64] for at in range(0, len(words), 64)]
@@ -125,12 +130,14 @@ def word_encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], str]:
         return word.lower() if word.isalpha() and "Σ" not in word else word
 
     def encode(texts: list[str]) -> list[bytes]:
+        nonlocal n_chars
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(known) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS or n_chars > CACHED_CHARS:
             known.clear()
-            known[""] = b""
+            known[""], n_chars = b"", 0
         new = set().union(*pieces).difference(known)
-        halves = [(p, plain(p[:-1]), p[-1]) if p[-1] in ".,;:!?" and p[-2:-1].isalpha() else (p, plain(p), "") for p in new]
+        n_chars += sum(map(len, new))
+        halves = [(p, plain(p[:-1]), p[-1]) if p[-1] in ".,;:!?" and p[-2:-1] in ENDS_PLAIN else (p, plain(p), "") for p in new]
         learn(list({half for _, *both in halves for half in both}.difference(known)))
         known.update((p, known[word] + known[mark]) for p, word, mark in halves)
         return [b"".join(map(known.__getitem__, p)) for p in pieces]

@@ -260,6 +260,39 @@ def test_token_store_round_trip(spark, docs, nothing):
     assert token_store.read_store(spark, empty).count() == 0
 
 
+def test_ids_are_the_tokenizers_own_for_every_letter_before_a_mark():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, kind = token_store.word_encoder(path)
+    tokenizer = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(33, 0x3000)]
+    words = [f"Ab{c}{mark}" for c in letters for mark in ".,!"] + [f"A{c}b" for c in letters] + ["BELEDİYESİ.", "KEDİ, KÖPEK", "ΟΔΟΣ."]
+    for at in range(0, len(words), 1000):
+        some = words[at : at + 1000]
+        plain = [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert encode(some) == plain
+
+
+def test_known_words_are_bounded_by_their_length(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHED_CHARS", 1000)
+    encode, _ = token_store.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    known = next(c.cell_contents for c in encode.__closure__ if isinstance(c.cell_contents, dict))
+    first = encode(["plain words"])
+    for i in range(5):
+        encode([f"{i}" + "x" * 5000])
+    assert len(known) < 5 and encode(["plain words"]) == first
+
+
+def test_every_part_of_a_long_text_is_trained_on():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=60_000)).encode() for _ in range(2)]
+    fitted = lambda first: byte_network.fit([first, texts[1]], np.array([1, 0]), steps=1).out
+    before = fitted(texts[0])
+    for at in range(500, 60_000, 1000):
+        assert (fitted(texts[0][:at] + b"QZ#" * 60 + texts[0][at + 180 :]) != before).any()
+
+
 def test_hash_index_knows_its_keys_from_strangers():
     keys = token_store.keys_of(np.arange(5000), np.zeros(5000, bool))
     pilots = token_store.build_hash(keys)
