@@ -287,7 +287,7 @@ def test_known_words_are_bounded_by_their_length(monkeypatch):
 def test_every_part_of_a_long_text_is_trained_on():
     rng = random.Random(4)
     texts = ["".join(rng.choices("abcdefgh ", k=60_000)).encode() for _ in range(2)]
-    fitted = lambda first: byte_network.fit([first, texts[1]], np.array([1, 0]), steps=1).out
+    fitted = lambda first: byte_network.fit([first, texts[1]], np.array([1, 0]), steps=3).out
     before = fitted(texts[0])
     for at in range(500, 60_000, 1000):
         assert (fitted(texts[0][:at] + b"QZ#" * 60 + texts[0][at + 180 :]) != before).any()
