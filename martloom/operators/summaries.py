@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from martloom.functions.dates import month_bucket
+from martloom.operators import exact_sums
 
 MONTH = "mes_vendas"
 BRAND = ["id_marca", "marca"]
@@ -77,10 +78,26 @@ def consolidate(fact: DataFrame) -> DataFrame:
     then re-aggregate that small result. Key columns a summary lacks are NULL,
     and the label comes from ``grouping_id()``, never from a NULL key.
     """
-    return _labelled(fine_totals(fact))
+    return labelled(fine_totals(fact))
 
 
-def _labelled(fine: DataFrame) -> DataFrame:
+def consolidate_exactly(fact: DataFrame) -> DataFrame:
+    """The four summaries with totals that are the same to the last bit however ``fact`` is stored.
+
+    Parts of values are added as whole numbers at the fine grain and again in each
+    grouping set; only the finished sums are rounded.
+    """
+    keys = [*ALL_KEYS, exact_sums.UNIT]
+    fine = exact_sums.split(with_month(fact), "qtd_venda").groupBy(*keys).agg(*exact_sums.add_parts())
+    sets = [[F.col(k) for k in (*own, exact_sums.UNIT)] for own in SUMMARY_KEYS.values()]
+    parts = fine.groupingSets(sets, *keys).agg(*exact_sums.add_parts(), F.grouping_id().alias("_gid"))
+    # The unit is in every set, so its bit is the last and never set.
+    named = parts.withColumn("summary", _grouping_label(F.shiftright("_gid", 1)))
+    return exact_sums.total(named, ["summary", *ALL_KEYS], TOTAL)
+
+
+def labelled(fine: DataFrame) -> DataFrame:
+    """The four summaries from totals at the fine grain."""
     sets = [[F.col(k) for k in keys] for keys in SUMMARY_KEYS.values()]
     grouped = fine.groupingSets(sets, *ALL_KEYS).agg(
         F.sum(TOTAL).alias(TOTAL), F.grouping_id().alias("_gid")

@@ -19,7 +19,7 @@ from martloom.operators import quality, sketches, summaries, trends
 from martloom.operators.batches import latest_delivery_rows, source_keys, validate
 from martloom.operators.joins import bounded_broadcast, delete_by_keys, rows_with_keys
 from martloom.operators.replace import counted_batch_rows, stale_source_months
-from martloom.plans.warehouse import Warehouse
+from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SUMMARY_SCHEMAS, conform
 from martloom.session import cut_lineage, new_workspace
 from martloom.sources.tables import read_table
@@ -91,12 +91,23 @@ def store_summaries(wh: Warehouse, fact: DataFrame) -> DataFrame:
     The labelled aggregate is checkpointed once, so all four are computed
     before any table is replaced and the fact table is scanned only once.
     """
-    labelled = cut_lineage(summaries.consolidate(fact))
+    return store_labelled(wh, summaries.consolidate(fact))
+
+
+def store_labelled(wh: Warehouse, labelled: DataFrame) -> DataFrame:
+    """Replace the four summary tables with the rows of ``labelled``; returns them labelled."""
+    labelled = cut_lineage(labelled)
     tables = {}
     for name, keys in summaries.SUMMARY_KEYS.items():
         part = labelled.filter(F.col("summary") == name).select(*keys, summaries.TOTAL)
         tables[name] = (part, SUMMARY_SCHEMAS[name])
     wh.replace_many(tables)
+    return stored_summaries(wh)
+
+
+def stored_summaries(wh: Warehouse) -> DataFrame:
+    """The four stored summary tables as one labelled result."""
+    types = {f.name: f.dataType for schema in SUMMARY_SCHEMAS.values() for f in schema.fields}
     parts = []
     for name in summaries.SUMMARY_KEYS:
         stored = wh.table(name)
@@ -104,7 +115,7 @@ def store_summaries(wh: Warehouse, fact: DataFrame) -> DataFrame:
             stored.select(
                 F.lit(name).alias("summary"),
                 *[
-                    (F.col(k) if k in stored.columns else F.lit(None).cast(labelled.schema[k].dataType)).alias(k)
+                    (F.col(k) if k in stored.columns else F.lit(None).cast(types[k])).alias(k)
                     for k in summaries.ALL_KEYS
                 ],
                 summaries.TOTAL,
@@ -121,6 +132,11 @@ def sales_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_summaries(_warehouse(spark, "sales_consolidate"), _fact(spark, data_dir))
 
 
+def sales_exact_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four summaries with exact totals, rounded once: the same rows give the same bits, however they are stored."""
+    return summaries.consolidate_exactly(_fact(spark, data_dir))
+
+
 SALES_CONSOLIDATE_SQL = """
 WITH f AS (SELECT *, CAST(date_trunc('month', data_venda) AS DATE) AS mes_vendas FROM sales_raw_data)
 SELECT 'sales_by_month_year' AS summary, mes_vendas, NULL::BIGINT AS id_marca, NULL::VARCHAR AS marca,
@@ -549,7 +565,7 @@ def _partials(rows: DataFrame) -> DataFrame:
     totals = summaries.with_month(rows).groupBy("mes_vendas", "id_marca", "marca", "csv_file").agg(
         F.sum("qtd_venda").alias("total_qtd_vendas")
     )
-    return totals.select("mes_vendas", "id_marca", "marca", "total_qtd_vendas", "csv_file")
+    return totals.withColumn("source_file", source_partition(F.col("csv_file")))
 
 
 def _brand_months(partials: DataFrame) -> DataFrame:
@@ -558,7 +574,7 @@ def _brand_months(partials: DataFrame) -> DataFrame:
 
 def store_brand_months(wh: Warehouse, fact: DataFrame) -> None:
     """Store the brand-month summary by month, and the totals of each source file that it adds up."""
-    wh.create_partitioned(PARTIALS, _partials(fact), ["csv_file"])
+    wh.create_partitioned(PARTIALS, _partials(fact), ["source_file"])
     wh.create_partitioned(BRAND_MONTH, _brand_months(wh.table(PARTIALS)), ["mes_vendas"])
 
 
@@ -569,9 +585,9 @@ def update_brand_months(wh: Warehouse, rows: DataFrame) -> DataFrame:
     written again, from the stored totals of the source files.
     """
     new = cut_lineage(_partials(rows))
-    old = rows_with_keys(wh.table(PARTIALS), source_keys(new), "csv_file")
+    old = rows_with_keys(wh.table(PARTIALS), new.select("source_file").distinct(), "source_file")
     touched = cut_lineage(old.select("mes_vendas").unionByName(new.select("mes_vendas")).distinct())
-    wh.replace_partitions(PARTIALS, new, ["csv_file"], "csv_file", order=["mes_vendas"])
+    wh.replace_partitions(PARTIALS, new, ["source_file"], "source_file", order=["mes_vendas"])
     months = bounded_broadcast(touched.withColumnRenamed("mes_vendas", "_month"))
     again = wh.table(PARTIALS).join(months, F.col("mes_vendas").eqNullSafe(F.col("_month")), "left_semi")
     wh.refresh_partitions(BRAND_MONTH, _brand_months(again), "mes_vendas", touched)

@@ -31,13 +31,12 @@ from martloom.session import cut_lineage
 # name, the empty one included, reads back exactly and never shares the
 # partition of rows without a source.
 FACT_PARTITIONS = ["mes_vendas", "source_file"]
-_SOURCE_PREFIX = "s_"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def source_partition(csv_file: F.Column) -> F.Column:
-    """Partition key of a source file name: the name behind a fixed prefix; NULL stays NULL."""
-    return F.when(csv_file.isNotNull(), F.concat(F.lit(_SOURCE_PREFIX), csv_file))
+    """Partition key of a source file name: its SHA-256, so a folder name of one length for any name; NULL stays NULL."""
+    return F.concat(F.lit("s_"), F.sha2(csv_file, 256))
 
 
 def _sql_string(value: str) -> str:
@@ -254,10 +253,15 @@ class Warehouse:
         dropped with its other stored partitions. Returns those dropped
         (month, source file) pairs.
         """
+        facts = _fact_rows(rows)
         stale = self.replace_partitions(
-            name, _fact_rows(rows), FACT_PARTITIONS, "source_file", order=["data_venda", "id_marca", "id_linha"]
+            name, facts, FACT_PARTITIONS, "source_file", order=["data_venda", "id_marca", "id_linha"]
         )
-        return [(m, k[len(_SOURCE_PREFIX):]) for m, k in stale]
+        if not stale:
+            return []
+        dropped = F.broadcast(self.spark.createDataFrame([(k,) for k in {k for _, k in stale}], "source_file string"))
+        names = dict(facts.join(dropped, "source_file").select("source_file", "csv_file").distinct().collect())
+        return [(m, names[k]) for m, k in stale]
 
 
 def _fact_rows(fact: DataFrame) -> DataFrame:

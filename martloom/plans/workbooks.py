@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martloom.operators.columns import tag_source
 from martloom.operators.joins import bounded_broadcast
 from martloom.plans.sales import FACT, store_summaries
-from martloom.plans.warehouse import Warehouse
+from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SALES_ROW, conform
 from martloom.session import cut_lineage, new_workspace
 from martloom.sources.csv import read_csv, write_csv
@@ -105,7 +105,7 @@ def land_workbooks(wh: Warehouse, manifest: DataFrame, store: DataFrame, landing
     # sortable, as the landing loads expect.
     delivery = f"{landing.rstrip('/')}/delivery={time.time_ns() // 1_000_000:015d}"
     write_csv(
-        rows.select(*FACT_COLUMNS, F.col("csv_file").alias("source")).repartition("source"),
+        rows.select(*FACT_COLUMNS, source_partition(F.col("csv_file")).alias("source")).repartition("source"),
         delivery,
         partition_by=["source"],
     )

@@ -55,6 +55,10 @@ class UnreadableWorkbook(Exception):
     pass
 
 
+class IsoDate(str):
+    """The text of a cell that is typed as a date: ``2019-01-31``, with or without a time behind it."""
+
+
 def _column_index(ref: str | None, fallback: int) -> int:
     if not ref:
         return fallback
@@ -136,8 +140,10 @@ def _cell_value(c, strings: list[str]):
     raw = v.text
     if kind == "s":
         return strings[int(raw)]
-    if kind in ("str", "d"):
+    if kind == "str":
         return raw
+    if kind == "d":
+        return IsoDate(raw)
     if kind == "b":
         return raw.strip() in ("1", "true")
     if kind == "e":
@@ -208,6 +214,11 @@ def _date(v, date1904: bool):
         if date1904:
             return _EPOCH_1904 + dt.timedelta(days=days)
         return (_EPOCH_1900 if days >= 61 else _EPOCH_1900_EARLY) + dt.timedelta(days=days)
+    if isinstance(v, IsoDate):
+        try:
+            return dt.date.fromisoformat(v.strip()[:10])
+        except ValueError:
+            return None
     m = _DAY_FIRST.match(str(v))
     if m:
         try:

@@ -32,7 +32,7 @@ def start_keyword_alerts(
             keyword_rows(items, keyword)
             .filter(F.col("id").isNotNull())
             .groupBy("id")
-            .agg(F.min(F.struct("fetched_at", "show_id", "name")).alias("_first"))
+            .agg(F.min(F.struct(F.col("fetched_at").isNull(), "fetched_at", "show_id", "name")).alias("_first"))
             .select("id", F.to_date("_first.fetched_at").alias("first_seen_on"), "_first.show_id", "_first.name")
         )
         raised = spark.read.parquet(alerts).filter(F.col("batch") < batch_id).select("id")

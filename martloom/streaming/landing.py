@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.dates import month_bucket
-from martloom.operators.batches import latest_delivery_rows, source_keys, validate
+from martloom.operators.batches import latest_delivery_rows, validate
 from martloom.operators.joins import rows_with_keys
-from martloom.plans.warehouse import Warehouse
+from martloom.plans import live_summaries
+from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS
 from martloom.sources.csv import with_dialect
 
@@ -67,12 +68,28 @@ def _with_delivery(files: DataFrame) -> DataFrame:
     )
 
 
+# Sources of one micro-batch up to which their staged rows are found by folder.
+MAX_PRUNED_SOURCES = 10_000
+
+
+def staged_rows(spark: SparkSession, outputs: str, keys: DataFrame, batch_id: int) -> DataFrame:
+    """Rows staged up to ``batch_id`` of the source files in ``keys``, a table of their partition keys.
+
+    Staged rows lie in a folder for each source, so those of other sources aren't read.
+    """
+    staged = spark.read.parquet(f"{outputs}/staged").filter(F.col("batch") <= batch_id)
+    some = [r[0] for r in keys.limit(MAX_PRUNED_SOURCES + 1).collect()]
+    if len(some) > MAX_PRUNED_SOURCES:
+        return rows_with_keys(staged, keys, "source_file").drop("source_file")
+    return staged.filter(F.col("source_file").isin(some)).drop("source_file")
+
+
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id:012d}"
 
 
-def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of landed rows to the stored fact table.
+def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Apply one micro-batch of landed rows to the stored fact table; returns the rows that replaced others.
 
     Rows are parsed and checked; invalid rows and rows without a source file
     go to quarantine. The others are staged. For every source file in the batch
@@ -87,14 +104,21 @@ def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFr
         bad = checked.filter(~F.col("valid") | F.col("csv_file").isNull())
         bad.write.mode("overwrite").parquet(_batch_folder(outputs, "quarantine", batch_id))
         good = checked.filter(F.col("valid") & F.col("csv_file").isNotNull())
-        good.write.mode("overwrite").parquet(_batch_folder(outputs, "staged", batch_id))
-        staged = batch.sparkSession.read.parquet(f"{outputs}/staged").filter(F.col("batch") <= batch_id)
-        counted = latest_delivery_rows(rows_with_keys(staged, source_keys(good), "csv_file"))
-        wh.replace_sources(fact_table, counted.select(*FACT_COLUMNS))
+        good = good.withColumn("source_file", source_partition(F.col("csv_file")))
+        if good.isEmpty():
+            counted = good.select(*FACT_COLUMNS)
+        else:
+            good.hint("rebalance", "source_file").write.partitionBy("source_file").mode("overwrite").parquet(
+                _batch_folder(outputs, "staged", batch_id)
+            )
+            keys = good.select("source_file").distinct()
+            counted = latest_delivery_rows(staged_rows(batch.sparkSession, outputs, keys, batch_id)).select(*FACT_COLUMNS)
+            wh.replace_sources(fact_table, counted)
         archive = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")
         )
         archive.write.mode("overwrite").parquet(_batch_folder(outputs, "archive", batch_id))
+        return counted
     finally:
         checked.unpersist()
 
@@ -107,15 +131,20 @@ def start_fact_load(
     outputs: str,
     available_now: bool = True,
     fmt: str = "csv",
+    with_summaries: bool = False,
 ) -> StreamingQuery:
     """Stream landed deliveries into the stored fact table, replacing rows by source file.
 
     Each micro-batch goes through :func:`apply_deliveries`; the checkpoint
     records which landed files were loaded, so a restart resumes after them.
+    ``with_summaries`` keeps the four summary tables current as well; they must
+    have been set up by :func:`martloom.plans.live_summaries.store_totals`.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(wh, fact_table, outputs, batch, batch_id)
+        rows = apply_deliveries(wh, fact_table, outputs, batch, batch_id)
+        if with_summaries:
+            live_summaries.update_totals(wh, rows, _batch_folder(outputs, "touched_months", batch_id))
 
     stream = landed_stream(wh.spark, landing, fmt)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 
 import pytest
@@ -24,7 +25,7 @@ from tests.compare import same_bag
 from tests.xlsx_maker import make_xlsx
 
 HEADER = ["id_marca", "marca", "id_linha", "linha", "data_venda", "qtd_venda"]
-NAMES = ["sales 2017.csv", "100%.csv", "a/b.csv", "it's.csv", "a=b.csv", "007", "é+.csv", ""]
+NAMES = ["sales 2017.csv", "100%.csv", "a/b.csv", "it's.csv", "a=b.csv", "007", "é+.csv", "%" * 90, "long " * 60, ""]
 
 
 def _sale(day: dt.date, quantity: float, source: str | None) -> tuple:
@@ -48,6 +49,28 @@ def test_sources_of_any_name_are_replaced(spark):
     assert rows() == sorted(both + kept, key=repr)
 
 
+def test_brand_months_follow_sources_of_any_name(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_names"))
+    january, march = dt.date(2017, 1, 5), dt.date(2017, 3, 5)
+    names = [*NAMES, "other.csv", None]
+    store_brand_months(wh, spark.createDataFrame([_sale(day, 1.0, n) for n in names for day in (january, march)], SALES_FACT))
+    found = update_brand_months(wh, spark.createDataFrame([_sale(january, 3.0, n) for n in NAMES], SALES_FACT)).collect()
+    assert {r.mes_vendas.month: r.total_qtd_vendas for r in found} == {1: 3.0 * len(NAMES) + 2, 3: 2.0}
+
+
+def test_date_cells_of_every_type_are_read(spark):
+    content = make_xlsx([[HEADER, [1, "A", 2, "L", 43466, 1], [1, "A", 2, "L", "31/12/2018", 1], [1, "A", 2, "L", 7, 1], [1, "A", 2, "L", 8, 1]]])
+
+    def typed(sheet: bytes) -> bytes:
+        for number, text in ((7, "2018-05-06"), (8, "2018-05-07T00:00:00")):
+            sheet = re.sub(rb'<c r="(E\d)"><v>%d</v>' % number, rb'<c r="\1" t="d"><v>%s</v>' % text.encode(), sheet)
+        return sheet
+
+    files = spark.createDataFrame([("w", _damaged(content, "xl/worksheets/sheet1.xml", typed))], "file_id string, content binary")
+    days = sorted(r.data_venda for r in decode_workbooks(files).collect())
+    assert days == [dt.date(2018, 5, 6), dt.date(2018, 5, 7), dt.date(2018, 12, 31), dt.date(2019, 1, 1)]
+
+
 def _damaged(content: bytes, part: str, change) -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
