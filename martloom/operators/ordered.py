@@ -45,3 +45,36 @@ def previous_in_group(
         for c in carry
     ]
     return joined.select(*df.columns, *prev_cols)
+
+
+def latest_before(
+    rows: DataFrame, events: DataFrame, key: str, time: str, value: str, slices: int | None = None
+) -> DataFrame:
+    """``rows`` with the ``value`` of the last event of their ``key`` at or before their ``time``; NULL if there is none.
+
+    An as-of join by ordered merge: both sides are sorted together, so each row finds
+    its event right before it. A key with very many rows is cut into slices of time;
+    the first rows of a slice take the last event of the slices before it. Each key
+    has one event at a time. Rows without key or time have no event.
+    """
+    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = rows.withColumns({"_event": F.lit(None).cast(events.schema[value].dataType), "_is_row": F.lit(1)}).unionByName(
+        events.select(key, time, F.col(value).alias("_event"), F.lit(0).alias("_is_row")).filter(f"`{key}` IS NOT NULL AND `{time}` IS NOT NULL"),
+        allowMissingColumns=True,
+    )
+    # The hash spreads rows of one key and time, which may be many, over slices as well.
+    order = [time, "_is_row"]
+    spread = F.when(F.col("_is_row") == 1, F.xxhash64(*[c for c in rows.columns if c not in (key, time)]))
+    sliced = cut_lineage(
+        joined.withColumn("_spread", spread).repartitionByRange(n, key, *order, "_spread").withColumn("_slice", F.spark_partition_id())
+    )
+    event = F.when(F.col("_is_row") == 0, F.struct(F.col("_event").alias("value")))
+    inside = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tails = sliced.filter("_is_row = 0").groupBy(key, "_slice").agg(F.max_by(F.struct(F.col("_event").alias("value")), time).alias("_tail"))
+    heads = sliced.select(key, "_slice").distinct().join(tails, [key, "_slice"], "left")
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    heads = heads.select(key, "_slice", F.last("_tail", ignorenulls=True).over(earlier).alias("_before"))
+    found = sliced.withColumn("_last", F.last(event, ignorenulls=True).over(inside)).filter("_is_row = 1")
+    merged = found.join(heads, [key, "_slice"], "left")
+    known = F.when(F.col(time).isNotNull(), F.coalesce("_last", "_before"))
+    return merged.select(*rows.columns, known["value"].alias(value))

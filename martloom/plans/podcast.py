@@ -15,9 +15,10 @@ from martloom.functions.text import fold_text
 from martloom.operators import episodes as ep
 from martloom.operators import pages as pg
 from martloom.operators import search as se
-from martloom.operators import sketches
+from martloom.operators import history, sketches
 from martloom.operators.flatten import flatten_objects
 from martloom.operators.joins import bounded_broadcast
+from martloom.operators.keywords import find_keywords
 from martloom.operators.mentions import mentions
 from martloom.plans.warehouse import Warehouse
 from martloom.schemas import EPISODE, EPISODE_FIELDS, SHOW, conform
@@ -351,6 +352,41 @@ def brand_mentions_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def show_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shows talk about which other known shows, and in how many episodes."""
+    names = read_table(spark, data_dir, STORED_SHOWS).filter("id IS NOT NULL AND name IS NOT NULL").select("id", "name").distinct()
+    names = cut_lineage(names.select(F.col("id").alias("mentioned_id"), fold_text("name").alias("word")).distinct())
+    episodes = _chain_episodes(spark, data_dir).filter("id IS NOT NULL")
+    texts = episodes.select("show_id", "id", F.explode(F.array(fold_text("name"), fold_text("description"))).alias("text"))
+    found = find_keywords(texts, "text", names, "word").distinct()
+    shows = found.join(bounded_broadcast(names), "word").filter("show_id != mentioned_id")
+    return shows.groupBy("show_id", "mentioned_id").agg(F.countDistinct("id").alias("n_episodes"))
+
+
+def daily_snapshots(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """What the searches and the episode pages listed on each day: the last state of every show and episode id."""
+    shows = se.search_items(responses, keep=("fetched_at",)).withColumn("_order", F.struct("fetched_at", "request_id", "pos"))
+    items = pg.explode_items(pages, "body", ["page_url", "fetched_at"], ("items",), pg.EPISODE_ITEM_FIELDS)
+    items = items.withColumn("_order", F.struct("fetched_at", "page_url", "item_pos"))
+    daily = []
+    for kind, rows, fields in (("show", shows, se.SHOW_ITEM_FIELDS), ("episode", items, pg.EPISODE_ITEM_FIELDS)):
+        last = rows.filter("id IS NOT NULL").groupBy("id", F.to_date("fetched_at").alias("day")).agg(
+            F.max_by(F.struct(*[c for c in fields if c != "id"]), "_order").alias("_last")
+        )
+        daily.append(last.select(F.lit(kind).alias("kind"), "id", "day", "_last.*"))
+    return daily[0].unionByName(daily[1], allowMissingColumns=True)
+
+
+def podcast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of the catalogue: every state of each show and episode with the days it was valid.
+
+    ``history.as_of`` reads the catalogue of any past day back from it.
+    """
+    wh = _warehouse(spark, "podcast_history")
+    daily = daily_snapshots(read_table(spark, data_dir, SEARCH), read_table(spark, data_dir, PAGES))
+    return wh.replace("podcast_history", history.versions(cut_lineage(daily), "kind", "id", "day"))
+
+
 def episode_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored episode ids occurring more than once, and whether their copies disagree."""
     return ep.duplicate_ids(_episodes(spark, data_dir))
