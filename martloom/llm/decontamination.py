@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from martloom.llm.frames import free_name
 
@@ -128,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     schema = (
         docs.select(F.col(doc_id).alias("doc_id")).schema.add("item_id", benchmark.schema[item_id].dataType).add("containment", "double")
     )
-    id_type = pa.int64() if benchmark.schema[item_id].dataType.typeName() == "long" else None
+    id_type = to_arrow_type(benchmark.schema[item_id].dataType)
 
     def finder(ids: list, index: ContainmentIndex):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

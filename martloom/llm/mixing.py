@@ -41,13 +41,16 @@ def share_out(leaves: DataFrame, path: list[str], weights: Weights, budget: floa
 
     Siblings are filled to a common level of tokens per weight; one with less
     room than that is full, which raises the level of the others. The room of a
-    branch is that of all its leaves. A node of weight zero gets nothing.
+    branch is that of all its leaves. A node of weight zero gets nothing, and
+    its leaves are no room.
     """
     leaves = leaves.where("room > 0").withColumn("share", F.lit(float(budget)))
+    for level in path:
+        leaves = leaves.where(_weight(level, weights) > 0)
     for depth, level in enumerate(path):
         upto = path[: depth + 1]
         nodes = leaves.groupBy(*upto).agg(F.sum("room").alias("c"), F.first("share").alias("b"))
-        nodes = nodes.withColumn("w", _weight(level, weights)).where("w > 0")
+        nodes = nodes.withColumn("w", _weight(level, weights))
         siblings = Window.partitionBy(*(path[:depth] or [F.lit(0)]))
         fullest_first = siblings.orderBy(F.col("c") / F.col("w"), level)
         before = fullest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -334,4 +334,5 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
             )
 
     rows = docs.select(*identity, F.struct(*(f"`{c}`" for c in keep)).alias("row"), body.alias("body"))
-    return rows.join(spans, ["t1", "t2"], "left").select("body", "starts", "row.*").mapInArrow(cut, schema)
+    own = [F.col(c).alias(free_name(docs, c)) for c in ("body", "starts")]
+    return rows.join(spans, ["t1", "t2"], "left").select(*own, "row.*").mapInArrow(cut, schema)

@@ -227,8 +227,9 @@ def near_duplicates(
     # Most components are one fingerprint, so their ids are known without gathering them.
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("smallest"))
     extra = [F.col("root").alias(group)] if group else []
-    classes = placed.join(firsts, "root").select(F.col("fingerprint").alias("_print"), F.col("smallest").alias(cid), *extra)
-    return marked.join(classes, marked[fp] == F.col("_print")).drop("_print")
+    own = free_name(marked, "print")
+    classes = placed.join(firsts, "root").select(F.col("fingerprint").alias(own), F.col("smallest").alias(cid), *extra)
+    return marked.join(classes, marked[fp] == F.col(own)).drop(own)
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:

@@ -260,6 +260,21 @@ def test_token_store_round_trip(spark, docs, nothing):
     assert token_store.read_store(spark, empty).count() == 0
 
 
+def test_operators_keep_columns_named_like_their_own(spark):
+    text = "one two three four five six seven eight nine ten " * 9
+    docs = spark.createDataFrame([(1, text, "b", "s", 7), (2, text + "x", "b", "s", 7)], "doc_id long, text string, body string, starts string, _print int")
+    assert {r.body for r in repeats.without_repeats(docs).collect()} == {"b"}
+    assert {r["_print"] for r in simhash.near_duplicates(docs, keep=["doc_id", "_print"]).collect()} == {7}
+    items = spark.createDataFrame([(5, text)], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 5), (2, 5)}
+
+
+def test_budget_of_parts_without_weight_goes_to_others(spark):
+    leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 500), ("b", "x", 1000)], "domain string, lang string, room long")
+    shares = mixing.share_out(leaves, ["domain", "lang"], {"lang": {"y": 0.0}}, 600).collect()
+    assert {(r.domain, r.lang): r.share for r in shares} == {("a", "x"): 10.0, ("b", "x"): 590.0}
+
+
 def test_ids_are_the_tokenizers_own_for_every_letter_before_a_mark():
     from tokenizers import Tokenizer
 
