@@ -19,6 +19,8 @@ from martloom.operators import quality, sketches, summaries, trends
 from martloom.operators.batches import latest_delivery_rows, source_keys, validate
 from martloom.operators.joins import bounded_broadcast, delete_by_keys, rows_with_keys
 from martloom.operators.replace import counted_batch_rows, stale_source_months
+from martloom.operators.sampling import priority_sample
+from martloom.operators.shifts import level_shifts
 from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SUMMARY_SCHEMAS, conform
 from martloom.session import cut_lineage, new_workspace
@@ -647,6 +649,19 @@ SELECT * FROM sales_raw_data WHERE data_venda BETWEEN DATE '2018-01-01' AND DATE
 """
 
 
+SAMPLE_ROWS = 10_000
+
+
+def sales_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weighted sample of the fact table from which every group of the four summaries can be estimated."""
+    return priority_sample(_fact(spark, data_dir).select(*FACT_COLUMNS), "qtd_venda", SAMPLE_ROWS)
+
+
+def sales_line_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a product line's monthly sales moved to another level for good."""
+    return level_shifts(summaries.total_by(_fact(spark, data_dir), ["id_linha", summaries.MONTH]), "id_linha", summaries.MONTH, summaries.TOTAL)
+
+
 # ---------------------------------------------------------------------------
 # Operational reports
 # ---------------------------------------------------------------------------
