@@ -39,18 +39,26 @@ def store_totals(wh: Warehouse, fact: DataFrame) -> DataFrame:
     return store_labelled(wh, summaries.labelled(wh.table(BY_MONTH)))
 
 
-def update_totals(wh: Warehouse, rows: DataFrame, journal: str) -> DataFrame:
+def update_totals(wh: Warehouse, rows: DataFrame, journal: str, emptied: DataFrame | None = None) -> DataFrame:
     """Bring the summaries up to date after ``rows`` replaced all rows of their source files; returns them labelled.
 
+    ``emptied`` lists source files (``csv_file``) that have no rows any more.
+
     The months to add up again are noted in the folder ``journal`` before anything
     changes. If the update is cut short and runs again with the same journal, it
     also knows months that the first attempt had already emptied.
     """
     new = cut_lineage(_source_totals(rows))
-    old = rows_with_keys(wh.table(BY_SOURCE), new.select("source_file").distinct(), "source_file")
+    keys = new.select("source_file").distinct()
+    if emptied is not None:
+        gone = emptied.select(source_partition(F.col("csv_file")).alias("source_file"))
+        keys = keys.unionByName(gone)
+    old = rows_with_keys(wh.table(BY_SOURCE), keys, "source_file")
     old.select(MONTH).unionByName(new.select(MONTH)).distinct().write.mode("append").parquet(journal)
     touched = wh.spark.read.parquet(journal).distinct()
     wh.replace_partitions(BY_SOURCE, new, FACT_PARTITIONS, "source_file")
+    if emptied is not None:
+        wh.remove_keys(BY_SOURCE, FACT_PARTITIONS, "source_file", gone)
     # Months are few, and named one by one they lead Spark straight to their folders.
     months = [r[0] for r in touched.collect()]
     named = F.col(MONTH).isin([m for m in months if m is not None])

@@ -6,7 +6,7 @@ tables write them into a fresh workspace under the cluster's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.functions import json_fields as J
@@ -332,18 +332,20 @@ def keyword_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.keyword_mentions_by_month(_episodes(spark, data_dir), KEYWORD)
 
 
+def _episodes_by_brand(sales: DataFrame, episodes: DataFrame, date: Column, name: str) -> DataFrame:
+    """Episodes that mention each brand of ``sales`` under any of its names, counted by ``date``, a column called ``name``."""
+    spellings = sales.select("id_marca", "marca").dropna().distinct()
+    brands = spellings.select("id_marca", fold_text("marca").alias("brand")).distinct()
+    dated = episodes.dropna(subset=["id", "release_date"])
+    texts = dated.select("id", date.alias(name), F.explode(F.array("name", "description")).alias("text")).distinct()
+    texts = texts.select("id", name, fold_text("text").alias("text"))
+    return mentions(texts, "text", brands, "brand").groupBy("id_marca", name).agg(F.countDistinct("id").alias("n_episodes"))
+
+
 def brand_mentions_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes that mention each brand under any of its names, beside the brand's sales, month by month."""
     sales = read_table(spark, data_dir, FACT).filter(F.col("id_marca").isNotNull())
-    spellings = sales.select("id_marca", "marca").dropna().distinct()
-    brands = spellings.select("id_marca", fold_text("marca").alias("brand")).distinct()
-    dated = _episodes(spark, data_dir).dropna(subset=["id", "release_date"])
-    month = month_bucket("release_date").alias("mes")
-    texts = dated.select("id", month, F.explode(F.array("name", "description")).alias("text")).distinct()
-    texts = texts.select("id", "mes", fold_text("text").alias("text"))
-    mentioned = mentions(texts, "text", brands, "brand").groupBy("id_marca", "mes").agg(
-        F.countDistinct("id").alias("n_episodes")
-    )
+    mentioned = _episodes_by_brand(sales, _episodes(spark, data_dir), month_bucket("release_date"), "mes")
     sold = sales.dropna(subset=["data_venda"]).groupBy("id_marca", month_bucket("data_venda").alias("mes")).agg(
         F.sum("qtd_venda").alias("total_qtd_vendas")
     )
@@ -352,6 +354,32 @@ def brand_mentions_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mention_effect(sales: DataFrame, episodes: DataFrame, days: int = 28) -> DataFrame:
+    """What each brand sold in the ``days`` before each date on which episodes mention it, and from that date on.
+
+    Sales are added up by brand and day first, so a brand's window runs over its
+    days, never over its sales. Sales without a brand id or a date don't count.
+    """
+    sales = sales.filter("id_marca IS NOT NULL")
+    sold = sales.dropna(subset=["data_venda"]).groupBy("id_marca", F.col("data_venda").alias("mention_on")).agg(
+        F.sum("qtd_venda").alias("qty")
+    )
+    daily = sold.join(_episodes_by_brand(sales, episodes, F.col("release_date"), "mention_on"), ["id_marca", "mention_on"], "full")
+    near = Window.partitionBy("id_marca").orderBy(F.unix_date("mention_on"))
+    return daily.select(
+        "id_marca",
+        "mention_on",
+        "n_episodes",
+        F.sum("qty").over(near.rangeBetween(-days, -1)).alias("qty_before"),
+        F.sum("qty").over(near.rangeBetween(0, days - 1)).alias("qty_after"),
+    ).filter("n_episodes IS NOT NULL")
+
+
+def brand_mention_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's sales in the four weeks before and after podcast episodes mentioned it."""
+    return mention_effect(read_table(spark, data_dir, FACT), _episodes(spark, data_dir))
+
+
 def show_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shows talk about which other known shows, and in how many episodes."""
     names = read_table(spark, data_dir, STORED_SHOWS).filter("id IS NOT NULL AND name IS NOT NULL").select("id", "name").distinct()

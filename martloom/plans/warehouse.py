@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martloom.functions.dates import month_bucket
-from martloom.operators.joins import bounded_broadcast
+from martloom.operators.joins import bounded_broadcast, rows_with_keys
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, conform
 from martloom.session import cut_lineage
 
@@ -199,6 +199,11 @@ class Warehouse:
             unnamed.write.insertInto(q)
         return stale
 
+    def remove_keys(self, name: str, partitions: list[str], key: str, keys: DataFrame) -> None:
+        """Drop every partition whose ``key`` is among ``keys``, a table with that one column."""
+        own = rows_with_keys(self.table(name).select(*partitions), keys, key).distinct()
+        self._drop(name, partitions, [tuple(r) for r in own.collect()])
+
     def refresh_partitions(self, name: str, rows: DataFrame, partition: str, touched: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions listed in ``touched``; others keep their files."""
         rows = cut_lineage(rows.select(*self.table(name).columns))

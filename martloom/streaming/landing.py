@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.dates import month_bucket
 from martloom.operators.batches import latest_delivery_rows, validate
-from martloom.operators.joins import rows_with_keys
+from martloom.operators.joins import bounded_broadcast, rows_with_keys
 from martloom.plans import live_summaries
 from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS
@@ -84,6 +84,20 @@ def staged_rows(spark: SparkSession, outputs: str, keys: DataFrame, batch_id: in
     return staged.filter(F.col("source_file").isin(some)).drop("source_file")
 
 
+def not_withdrawn(wh: Warehouse, fact_table: str, staged: DataFrame) -> DataFrame:
+    """``staged`` without the rows of withdrawn deliveries; rows that landed again after the withdrawal count."""
+    if not wh.exists(withdrawn_table(fact_table)):
+        return staged
+    gone = wh.table(withdrawn_table(fact_table)).groupBy(F.col("delivery_id").alias("_gone")).agg(F.max("last_batch").alias("_last"))
+    same = F.col("delivery_id").eqNullSafe(F.col("_gone")) & (F.col("batch") <= F.col("_last"))
+    return staged.join(bounded_broadcast(gone), same, "left_anti")
+
+
+def withdrawn_table(fact_table: str) -> str:
+    """The table that lists the withdrawn deliveries of ``fact_table`` with the last batch they don't count in."""
+    return f"{fact_table}_withdrawn"
+
+
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id:012d}"
 
@@ -96,7 +110,8 @@ def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFr
     the latest delivery staged so far counts, with the parts of it that earlier
     batches brought; its rows replace the stored rows of that source, dropping
     months it no longer covers. So a delivery may be split over batches, and an
-    older one that arrives late changes nothing. Everything is written per batch
+    older one that arrives late changes nothing. Withdrawn deliveries don't count
+    (see :func:`martloom.streaming.withdrawals.withdraw_delivery`). Everything is written per batch
     id, so replaying a batch leaves the same tables.
     """
     checked = validate(batch).persist()
@@ -112,7 +127,8 @@ def apply_deliveries(wh: Warehouse, fact_table: str, outputs: str, batch: DataFr
                 _batch_folder(outputs, "staged", batch_id)
             )
             keys = good.select("source_file").distinct()
-            counted = latest_delivery_rows(staged_rows(batch.sparkSession, outputs, keys, batch_id)).select(*FACT_COLUMNS)
+            staged = not_withdrawn(wh, fact_table, staged_rows(batch.sparkSession, outputs, keys, batch_id))
+            counted = latest_delivery_rows(staged).select(*FACT_COLUMNS)
             wh.replace_sources(fact_table, counted)
         archive = checked.groupBy("delivery_id", "landed_at", "file_path").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("valid").cast("int")).alias("n_valid")
