@@ -3,10 +3,10 @@
 A plain random assignment gives shards of unequal sizes, and one global sort
 moves every row through a total order. Here the numbers of rows that each block
 of the input sends to each shard are drawn first, from the distribution that a
-uniform shuffle would give them (multivariate hypergeometric). Rows are then
-permuted within their block, exchanged by those counts and permuted again
-within their shard. Blocks and shard parts hold about sqrt(rows) rows each, so
-no task sorts a whole shard.
+uniform shuffle would give them (multivariate hypergeometric). A block is what one
+task holds of the input. Rows are permuted within their block, exchanged by
+those counts and permuted again within their shard. A shard comes in parts of about
+the size of a block, so no task sorts a whole shard, and a row moves once.
 """
 
 from __future__ import annotations
@@ -15,12 +15,17 @@ import json
 import math
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import free_name
 from martloom.session import cut_lineage
 
+# The driver draws a row of the matrix for each block; a larger input has larger blocks.
+MAX_BLOCKS = 32_768
+# monotonically_increasing_id() holds the partition above these bits and the row's position in them.
+POSITION_BITS = 33
+
 
 def draw_hypergeometric(rng: random.Random, marked: int, other: int, drawn: int) -> int:
     """How many of ``drawn`` items taken from ``marked + other`` without replacement are marked.
@@ -68,44 +73,53 @@ def communication_matrix(blocks: list[int], shards: int, seed: int = 0) -> list[
     return matrix
 
 
+def _position(number: Column) -> Column:
+    return number.bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, name: str = "place") -> DataFrame:
     """``rows`` with a struct ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     Every placement of the rows is equally likely, whatever the columns hold:
     NULLs, repeated rows and equal texts are rows like any other. The struct is
     called ``name``, with underscores in front if ``rows`` has such a column.
-    Rows are written to the shared folder once and numbered there, so a task
-    that runs again places them alike. An empty input gives an empty result.
+    Rows are written to the shared folder once, permuted and numbered, so a task
+    that runs again places them alike. Each partition of the result holds rows of
+    one shard in the order of their slots, and so does each file written from it.
+    An empty input gives an empty result.
     """
-    name, row = free_name(rows, name), free_name(rows, "row")
-    stored = cut_lineage(rows.withColumn(row, F.monotonically_increasing_id()))
-    keys = stored.select(F.col(row).alias("row"))
-    n_blocks = max(1, math.ceil(math.sqrt(keys.count()) / 16))
-    order = lambda step: F.xxhash64("row", F.lit(seed), F.lit(step))
-    blocked = keys.withColumn("block", F.pmod(order(1), F.lit(n_blocks)).cast("int"))
-    sizes = dict(blocked.groupBy("block").count().collect())
-    matrix = communication_matrix([sizes.get(b, 0) for b in range(n_blocks)], shards, seed)
-
-    ends = [[sum(sent[: j + 1]) for j in range(shards)] for sent in matrix]
-    # A table of sqrt(rows) / 16 rows: its size follows from the number of blocks.
-    cuts = F.broadcast(
-        keys.sparkSession.range(1)
-        .select(F.posexplode(F.from_json(F.lit(json.dumps(ends)), "array<array<bigint>>")).alias("block", "ends"))
+    name, number, block, ends, cell, offset = (
+        free_name(rows, n) for n in (name, "number", "block", "ends", "cell", "offset")
     )
-    position = F.row_number().over(Window.partitionBy("block").orderBy(order(2), "row")) - 1
-    parts = max(1, math.ceil(n_blocks / shards))
-    sent = cut_lineage(
-        blocked.withColumn("position", position).join(cuts, "block")
-        .select("row", F.size(F.filter("ends", lambda e: e <= F.col("position"))).alias("shard"))
-        .withColumn("part", F.pmod(order(3), F.lit(parts)).cast("int"))
-    )
-    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sent.groupBy("shard", "part").count().select(
-        "shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
+    order = lambda step: F.xxhash64(number, F.lit(seed), F.lit(step))
+    numbered = rows.coalesce(MAX_BLOCKS).withColumn(number, F.monotonically_increasing_id())
+    permuted = numbered.withColumn(number, order(1)).sortWithinPartitions(number)
+    stored = cut_lineage(permuted.withColumn(number, F.monotonically_increasing_id()))
+
+    stored = stored.withColumn(block, F.shiftright(number, POSITION_BITS).cast("int"))
+    sizes = dict(stored.groupBy(block).count().collect())
+    blocks = [sizes.get(b, 0) for b in range(max(sizes, default=-1) + 1)]
+    matrix = communication_matrix(blocks, shards, seed)
+    last = [[sum(sent[: j + 1]) for j in range(shards)] for sent in matrix]
+    # At most MAX_BLOCKS rows of one number a shard.
+    cuts = F.broadcast(
+        rows.sparkSession.range(1)
+        .select(F.posexplode(F.from_json(F.lit(json.dumps(last)), "array<array<bigint>>")).alias(block, ends))
     )
-    slot = F.row_number().over(Window.partitionBy("shard", "part").orderBy(order(4), "row")) - 1
-    placed = sent.withColumn("slot", slot.cast("long")).join(F.broadcast(offsets), ["shard", "part"]).select(
-        F.col("row").alias(row), F.struct("shard", (F.col("slot") + F.col("offset")).alias("slot")).alias(name)
+    parts = max(1, math.ceil(len(blocks) / shards))
+    shard = F.size(F.filter(ends, lambda e: e <= _position(F.col(number))))
+    part = F.pmod(order(2), F.lit(parts)).cast("int")
+    sent = stored.join(cuts, block).withColumn(cell, shard * parts + part).drop(block, ends)
+
+    counts = dict(sent.groupBy(cell).count().collect())
+    offsets = []
+    for c in range(shards * parts):
+        offsets.append(offsets[-1] + counts.get(c - 1, 0) if c % parts else 0)
+    starts = F.broadcast(
+        rows.sparkSession.range(1).select(F.posexplode(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")).alias(cell, offset))
     )
-    # The exchange: a place for each row is no table to broadcast.
-    return stored.join(placed.hint("merge"), row).drop(row)
+    # The exchange: partition i receives the rows of cell i and no others.
+    received = sent.repartitionById(shards * parts, cell).withColumn(number, order(3)).sortWithinPartitions(number)
+    slotted = received.withColumn(number, _position(F.monotonically_increasing_id()))
+    place = F.struct(F.floor(F.col(cell) / parts).cast("int").alias("shard"), (F.col(number) + F.col(offset)).alias("slot"))
+    return slotted.join(starts, cell).withColumn(name, place).drop(number, cell, offset)

@@ -149,6 +149,14 @@ def test_shuffle_has_exact_sizes_and_keeps_every_row(docs, nothing):
     assert sharding.shuffle_into_shards(nothing, 7).count() == 0
 
 
+def test_each_written_file_holds_one_shard(spark, tmp_path):
+    sharding.shuffle_into_shards(spark.range(500).repartition(20), 3).write.parquet(f"{tmp_path}/shards")
+    files = spark.read.parquet(f"{tmp_path}/shards").groupBy(F.input_file_name()).agg(
+        F.countDistinct("place.shard").alias("shards"), F.count("*").alias("rows"), F.max("place.slot") - F.min("place.slot") + 1
+    ).collect()
+    assert len(files) == 21 and all(r.shards == 1 and r.rows == r[3] for r in files)
+
+
 def test_communication_matrix_follows_its_law():
     draws = [sharding.communication_matrix([30, 50, 20], 4, seed)[0][0] for seed in range(4000)]
     assert abs(np.mean(draws) - 7.5) < 0.1
