@@ -20,7 +20,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.session import cut_lineage
+
 LEAST_REVISIT_BYTES = 1000
+MAX_BROADCAST_DIGESTS = 250_000  # repeated payloads, about 100 bytes each, up to which every task gets the whole list
 CHUNK_BYTES = 1 << 20
 LINE_BYTES = 1 << 16  # read at once of a line that is skipped
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
@@ -49,10 +52,16 @@ def write_archives(pages: DataFrame, folder: str, date: str, page_id: str = "pag
     """
     p = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     p = p.withColumn("size", F.octet_length("html").cast("long")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    large = F.col("size") >= LEAST_REVISIT_BYTES
-    firsts = p.where(large).groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
-    p = p.join(firsts, "digest", "left")
-    revisit = F.coalesce(large & (F.col("page_id") < F.col("response")), F.lit(False))
+    # Only ids and digests meet to find the revisits, so a payload with very many copies moves none of them.
+    ids = cut_lineage(p.where(F.col("size") >= LEAST_REVISIT_BYTES).select("page_id", "digest"))
+    firsts = ids.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = cut_lineage(firsts)
+    if firsts.count() <= MAX_BROADCAST_DIGESTS:
+        p = p.join(F.broadcast(firsts), "digest", "left")
+    else:
+        revisits = ids.join(firsts, "digest").where("page_id < response").distinct()
+        p = p.join(revisits, ["page_id", "digest"], "left")
+    revisit = F.coalesce((F.col("size") >= LEAST_REVISIT_BYTES) & (F.col("page_id") < F.col("response")), F.lit(False))
     line = "\r\n"
     length = F.when(revisit, len(HTTP_HEAD)).otherwise(len(HTTP_HEAD) + F.col("size"))
     head = F.concat(

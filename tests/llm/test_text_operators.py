@@ -359,7 +359,9 @@ def _only_spark_opens(path: str):
     raise OSError(path)
 
 
-def test_archives_round_trip_in_chunks(spark, monkeypatch):
+@pytest.mark.parametrize("listed", [web_archive.MAX_BROADCAST_DIGESTS, 0])
+def test_archives_round_trip_in_chunks(spark, monkeypatch, listed):
+    monkeypatch.setattr(web_archive, "MAX_BROADCAST_DIGESTS", listed)
     long = "<p>\r\n\r\nWARC/1.1\r\n" + "é\n" * 40_000
     pages = [(1, long), (2, "tiny"), (3, "tiny"), (4, long), (5, None), (6, ""), (7, "\r\n"), (8, long), (None, long)]
     folder = new_workspace(spark, "test_archives")
