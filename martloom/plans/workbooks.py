@@ -17,7 +17,7 @@ from martloom.operators.joins import bounded_broadcast
 from martloom.plans.sales import FACT, store_summaries
 from martloom.plans.warehouse import Warehouse, source_partition
 from martloom.schemas import FACT_COLUMNS, SALES_FACT, SALES_ROW, conform
-from martloom.session import cut_lineage, new_workspace
+from martloom.session import new_workspace
 from martloom.sources.csv import read_csv, write_csv
 from martloom.sources.tables import read_table
 from martloom.sources.xlsx import decode_workbooks
@@ -129,5 +129,5 @@ def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_fact(FACT, read_table(spark, data_dir, FACT))
     manifest, store = read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, STORE)
     _, landed = land_workbooks(wh, manifest, store, root + "/landing/input")
-    wh.replace_sources(FACT, cut_lineage(landed))
+    wh.replace_sources(FACT, landed)
     return store_summaries(wh, wh.fact(FACT))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martloom.operators.batches import latest_delivery_rows, source_keys
 from martloom.operators.joins import delete_by_keys, rows_with_keys
 from martloom.plans import live_summaries
-from martloom.plans.warehouse import FACT_PARTITIONS, Warehouse, source_partition
+from martloom.plans.warehouse import Warehouse
 from martloom.schemas import FACT_COLUMNS
 from martloom.session import cut_lineage
 from martloom.streaming.landing import not_withdrawn, withdrawn_table
@@ -23,7 +23,7 @@ def withdraw_delivery(
     Where the delivery's rows of a source file are the ones in place, the rows of
     the latest other delivery of that file return, or else those of
     ``originals``, the fact rows from before the first delivery. A file that neither
-    holds is gone. All other files keep their partitions untouched.
+    holds is gone. All other files keep their rows untouched.
 
     ``outputs`` is the folder of the continuous load. The load goes on after the
     withdrawal without the delivery, also when older deliveries of the same files
@@ -52,8 +52,7 @@ def withdraw_delivery(
     restored = cut_lineage(earlier.unionByName(rows_with_keys(originals, missing, "csv_file").select(*FACT_COLUMNS)))
     emptied = cut_lineage(delete_by_keys(missing, source_keys(restored), "csv_file"))
 
-    wh.replace_sources(fact_table, restored)
-    wh.remove_keys(fact_table, FACT_PARTITIONS, "source_file", emptied.select(source_partition(F.col("csv_file")).alias("source_file")))
+    wh.replace_sources(fact_table, restored, emptied)
     if with_summaries:
         live_summaries.update_totals(wh, restored, f"{outputs}/touched_months/withdrawal={delivery_id}-{last_batch}", emptied)
     wh.append(

@@ -49,6 +49,29 @@ def test_sources_of_any_name_are_replaced(spark):
     assert rows() == sorted(both + kept, key=repr)
 
 
+def test_folders_do_not_grow_with_source_files(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_folders"))
+    days = [dt.date(2017, 1, 5), dt.date(2017, 3, 5)]
+    wh.create_fact("fact", spark.createDataFrame([_sale(day, 1.0, f"{n}.csv") for n in range(20) for day in days], SALES_FACT))
+    wh.replace_sources("fact", spark.createDataFrame([_sale(day, 2.0, f"{n}.csv") for n in range(10, 30) for day in days], SALES_FACT))
+    assert len(spark.sql(f"SHOW PARTITIONS {wh.qualified('fact')}").collect()) == len(days)
+    assert wh.fact("fact").groupBy("qtd_venda").count().orderBy("qtd_venda").collect() == [(1.0, 20), (2.0, 40)]
+
+
+def test_load_cut_short_changes_nothing_and_can_run_again(spark, monkeypatch):
+    wh = Warehouse(spark, new_workspace(spark, "test_cut_short"))
+    day = dt.date(2017, 1, 5)
+    wh.create_fact("fact", spark.createDataFrame([_sale(day, 1.0, "a.csv"), _sale(day, 1.0, "b.csv")], SALES_FACT))
+    rows = spark.createDataFrame([_sale(day, 2.0, "a.csv"), _sale(day, 2.0, "c.csv"), _sale(day, 2.0, None)], SALES_FACT)
+    found = lambda: sorted((r.csv_file or "", r.qtd_venda) for r in wh.fact("fact").collect())
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(wh, "replace", lambda *a: 1 / 0)  # after the rows are written
+        wh.replace_sources("fact", rows)
+    assert found() == [("a.csv", 1.0), ("b.csv", 1.0)]
+    wh.replace_sources("fact", rows)
+    assert found() == [("", 2.0), ("a.csv", 2.0), ("b.csv", 1.0), ("c.csv", 2.0)]
+
+
 def test_brand_months_follow_sources_of_any_name(spark):
     wh = Warehouse(spark, new_workspace(spark, "test_names"))
     january, march = dt.date(2017, 1, 5), dt.date(2017, 3, 5)
