@@ -9,6 +9,7 @@ import re
 
 from martloom.operators import episodes, summaries
 from martloom.operators.batches import source_keys
+from martloom.operators.corrections import revision_changes
 from martloom.operators.joins import delete_by_keys
 from martloom.plans.sales import month_range
 from martloom.plans.warehouse import Warehouse
@@ -46,6 +47,12 @@ def test_month_range_reads_only_its_months(spark):
     assert "mes_vendas#" in plan and "2018-01-01" in plan and "2018-03-01" in plan
 
 
+def test_revisions_are_compared_in_one_exchange_of_their_rows(spark):
+    rows = read_table(spark, _dir(), "sales_raw_data").selectExpr("*", "id_marca % 3 AS revision")
+    # The second exchange moves the counts of each source file.
+    assert _plan(revision_changes(rows)).count("hashpartitioning(") == 2
+
+
 def test_keyword_filter_is_pushed_into_the_scan(spark):
     plan = _plan(episodes.keyword_rows(read_table(spark, _dir(), "podcast_episodes"), "Grupo Boticário"))
     assert "PushedFilters: [Or(StringContains(description,Grupo Boticário),StringContains(name,Grupo Boticário))]" in plan
