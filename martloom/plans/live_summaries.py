@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martloom.operators import summaries
 from martloom.operators.joins import rows_with_keys
 from martloom.plans.sales import store_labelled
-from martloom.plans.warehouse import FACT_PARTITIONS, Warehouse, source_partition
+from martloom.plans.warehouse import Warehouse
 from martloom.session import cut_lineage
 
 BY_SOURCE, BY_MONTH = "sales_source_totals", "sales_fine_totals"
@@ -23,8 +23,7 @@ FINE_KEYS = [*summaries.BRAND, *summaries.LINE]
 
 
 def _source_totals(rows: DataFrame) -> DataFrame:
-    totals = summaries.with_month(rows).groupBy(*FINE_KEYS, MONTH, source_partition(F.col("csv_file")).alias("source_file"))
-    return totals.agg(F.sum("qtd_venda").alias(summaries.TOTAL)).select(*FINE_KEYS, summaries.TOTAL, *FACT_PARTITIONS)
+    return summaries.with_month(rows).groupBy(*FINE_KEYS, MONTH, "csv_file").agg(F.sum("qtd_venda").alias(summaries.TOTAL))
 
 
 def _month_totals(by_source: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def _month_totals(by_source: DataFrame) -> DataFrame:
 
 def store_totals(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Set up the tables of totals and the four summaries from the whole fact table; returns the summaries labelled."""
-    wh.create_partitioned(BY_SOURCE, _source_totals(fact), FACT_PARTITIONS)
-    wh.create_partitioned(BY_MONTH, _month_totals(wh.table(BY_SOURCE)), [MONTH])
+    by_source = wh.create_by_source(BY_SOURCE, _source_totals(fact))
+    wh.create_partitioned(BY_MONTH, _month_totals(by_source), [MONTH])
     return store_labelled(wh, summaries.labelled(wh.table(BY_MONTH)))
 
 
@@ -49,20 +48,17 @@ def update_totals(wh: Warehouse, rows: DataFrame, journal: str, emptied: DataFra
     also knows months that the first attempt had already emptied.
     """
     new = cut_lineage(_source_totals(rows))
-    keys = new.select("source_file").distinct()
+    keys = new.select("csv_file").distinct()
     if emptied is not None:
-        gone = emptied.select(source_partition(F.col("csv_file")).alias("source_file"))
-        keys = keys.unionByName(gone)
-    old = rows_with_keys(wh.table(BY_SOURCE), keys, "source_file")
+        keys = keys.unionByName(emptied.select("csv_file"))
+    old = rows_with_keys(wh.rows_in_place(BY_SOURCE), keys, "csv_file")
     old.select(MONTH).unionByName(new.select(MONTH)).distinct().write.mode("append").parquet(journal)
     touched = wh.spark.read.parquet(journal).distinct()
-    wh.replace_partitions(BY_SOURCE, new, FACT_PARTITIONS, "source_file")
-    if emptied is not None:
-        wh.remove_keys(BY_SOURCE, FACT_PARTITIONS, "source_file", gone)
+    wh.replace_by_source(BY_SOURCE, new, emptied)
     # Months are few, and named one by one they lead Spark straight to their folders.
     months = [r[0] for r in touched.collect()]
     named = F.col(MONTH).isin([m for m in months if m is not None])
-    again = wh.table(BY_SOURCE).filter(named | F.col(MONTH).isNull() if None in months else named)
+    again = wh.rows_in_place(BY_SOURCE).filter(named | F.col(MONTH).isNull() if None in months else named)
     wh.refresh_partitions(BY_MONTH, _month_totals(again), MONTH, touched)
     return store_labelled(wh, summaries.labelled(wh.table(BY_MONTH)))
 

@@ -108,6 +108,14 @@ def test_live_summaries_recover_from_an_update_cut_short(spark, monkeypatch):
     assert {(r.mes_vendas, r.total_qtd_vendas) for r in found if r.summary == "sales_by_month_year"} == {(dt.date(2018, 2, 1), 5.0)}
 
 
+def test_totals_of_many_sources_lie_in_a_folder_for_each_month(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_live"))
+    stored = spark.createDataFrame([_sale(1, m, 1.0, str(s)) for m in (1, 2) for s in range(20)], SALES_FACT)
+    live_summaries.store_totals(wh, stored)
+    live_summaries.update_totals(wh, stored.filter("csv_file < '2'"), f"{wh.root}/touched")
+    assert len(spark.sql(f"SHOW PARTITIONS {wh.qualified(live_summaries.BY_SOURCE)}").collect()) == 2
+
+
 def test_only_delivered_sources_staged_rows_are_read(spark):
     root = new_workspace(spark, "test_staged")
     wh = Warehouse(spark, root)
