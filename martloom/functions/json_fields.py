@@ -27,10 +27,13 @@ def parse(text: Column) -> Column:
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def _below(*keys: str) -> str:
+    return "$" + "".join(f"['{k}']" for k in keys)
+
+
 def path(v: Column, *keys: str) -> Column:
     """The VARIANT at ``keys`` below ``v``; SQL NULL when a key is missing."""
-    p = "$" + "".join(f"['{k}']" for k in keys)
-    return F.try_variant_get(v, p, "variant")
+    return F.try_variant_get(v, _below(*keys), "variant")
 
 
 def json_type(v: Column) -> Column:
@@ -59,14 +62,17 @@ def iso_date(v: Column, key: str) -> Column:
 
 def array(v: Column, *keys: str) -> Column:
     """The array at ``keys`` as ``array<variant>``; NULL if missing or not an array."""
-    f = path(v, *keys)
-    return F.when(json_type(f).startswith("ARRAY<"), F.try_variant_get(f, "$", "array<variant>"))
+    return F.try_variant_get(v, _below(*keys), "array<variant>")
+
+
+def has_array(v: Column, *keys: str) -> Column:
+    """Whether there is an array at ``keys``. Its items are read as booleans, so that none is copied."""
+    return F.try_variant_get(v, _below(*keys), "array<boolean>").isNotNull()
 
 
 def is_nonempty_object(item: Column) -> Column:
     """True for a JSON object with at least one key; false for null, ``{}`` and non-objects."""
-    t = json_type(item)
-    return t.isNotNull() & t.startswith("OBJECT<") & (t != "OBJECT<>")
+    return F.coalesce(json_type(item).like("OBJECT<_%>"), F.lit(False))
 
 
 def is_json_null(v: Column) -> Column:

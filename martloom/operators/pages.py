@@ -56,7 +56,7 @@ def page_flags(v: Column) -> tuple[Column, Column]:
     nxt = J.path(v, "next")
     flag = (
         F.when(v.isNull(), F.lit(BAD_JSON))
-        .when(J.array(v, "items").isNull(), F.lit(MISSING_ITEMS))
+        .when(~J.has_array(v, "items"), F.lit(MISSING_ITEMS))
         .when(nxt.isNull(), F.lit(MISSING_NEXT))
         .when(J.is_json_null(nxt), F.lit(END))
         .otherwise(F.lit(LINK))
@@ -256,7 +256,9 @@ def explode_items(df: DataFrame, body: str, keep: list[str], items_path: tuple[s
     none of the listed fields gives an all-NULL row.
     """
     parsed = df.select(*keep, J.array(J.parse(F.col(body)), *items_path).alias("_items"))
-    exploded = parsed.select(*keep, F.posexplode("_items").alias("item_pos", "_item"))
+    # Before an inner explode, Spark tests the array's size in a filter that parses each
+    # body again. The outer one has no such filter, and its NULL items are dropped below.
+    exploded = parsed.select(*keep, F.posexplode_outer("_items").alias("item_pos", "_item"))
     kept = exploded.filter(J.is_nonempty_object(F.col("_item")))
     return kept.select(
         *keep,

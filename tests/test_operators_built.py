@@ -11,7 +11,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from martloom.functions import json_fields as J
 from martloom.operators import pages as pg
 from martloom.operators.ordered import previous_in_group
 from martloom.operators.replace import replace_by_source
@@ -357,3 +359,15 @@ def test_exact_keyword_semantics(spark):
     assert sorted(r["id"] for r in keyword_rows(df, "Grupo Boticário").collect()) == ["1", "2"]
     assert sorted(r["id"] for r in keyword_rows(df, "Grupo_Boticário").collect()) == ["5"]
     assert sorted(r["id"] for r in keyword_rows_folded(df, "Grupo Boticário").collect()) == ["1", "2", "4"]
+
+
+def test_items_of_odd_bodies(spark):
+    bodies = [
+        '{"items": [null, {}, {"id": "a"}, "b", 1, [], {"name": "n"}, {"id": "a"}]}', '{"items": [true, "true", {"": 1}]}', '{"items": []}',
+        '{"items": null}', '{"items": "ARRAY<"}', '{"items": {"id": "a"}}', "{}", "[]", "", '{"items": [{"id": "a"}]} x', None,
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    items = pg.explode_items(rows, "body", ["n"], ("items",), pg.EPISODE_ITEM_FIELDS)
+    assert sorted((r.n, r.item_pos, r.id or "") for r in items.collect()) == [(0, 2, "a"), (0, 6, ""), (0, 7, "a"), (1, 2, "")]
+    flags = rows.select("n", pg.page_flags(J.parse(F.col("body")))[0].alias("flag")).collect()
+    assert [r.flag for r in flags] == [pg.MISSING_NEXT] * 3 + [pg.MISSING_ITEMS] * 5 + [pg.BAD_JSON] * 3

@@ -11,6 +11,7 @@ from martloom.operators import episodes, summaries
 from martloom.operators.batches import source_keys
 from martloom.operators.corrections import revision_changes
 from martloom.operators.joins import delete_by_keys
+from martloom.operators.pages import EPISODE_ITEM_FIELDS, explode_items
 from martloom.plans.sales import month_range
 from martloom.plans.warehouse import Warehouse
 from martloom.session import new_workspace
@@ -58,6 +59,12 @@ def test_keyword_filter_is_pushed_into_the_scan(spark):
     assert "PushedFilters: [Or(StringContains(description,Grupo Boticário),StringContains(name,Grupo Boticário))]" in plan
 
 
+def test_no_filter_parses_page_bodies_again(spark):
+    items = explode_items(read_table(spark, _dir(), "episode_pages"), "body", ["show_id"], ("items",), EPISODE_ITEM_FIELDS)
+    conditions = re.findall(r"^Condition : .*", _plan(items), flags=re.M)
+    assert conditions and not any("parseJson" in c for c in conditions)
+
+
 def test_consolidate_scans_the_fact_table_once_without_python(spark):
     plan = _plan(summaries.consolidate(read_table(spark, _dir(), "sales_raw_data")))
     assert _scans(plan) == 1
