Parse landed deliveries once before choosing which of them count

Symptom: sales_stale_source_months took 2590 CPU seconds a GB on 20 MB of landed lines and sales, nearly all of it in text patterns.
Evidence: the lines were read and parsed anew for each use: to choose the latest deliveries, to count and collect the source files, and to list their months. Each time the test for valid rows repeated the same patterns up to 24 times a row.
Fix: store the parsed rows once, as the fact load does, and take the source files from the short list of months that they cover.
Effect: at 1 GB of input CPU 1119 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.12 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6476 -> 521 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.71 GB, longest task 60 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1206 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.12 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,11 +9,15 @@ from martloom.functions.dates import month_bucket
 from martloom.operators.batches import latest_delivery_rows, source_keys, validate
 from martloom.operators.joins import bounded_broadcast, delete_by_keys
 from martloom.schemas import FACT_COLUMNS
+from martloom.session import cut_lineage
 
 
 def counted_batch_rows(batches: DataFrame) -> DataFrame:
-    """Typed, valid batch rows that a load applies (latest delivery per source, plus NULL-source rows)."""
-    return latest_delivery_rows(validate(batches))
+    """Typed, valid batch rows that a load applies (latest delivery per source, plus NULL-source rows).
+
+    The typed rows are stored first: choosing the deliveries reads them several times.
+    """
+    return latest_delivery_rows(cut_lineage(validate(batches)))
 
 
 def replace_by_source(fact: DataFrame, rows: DataFrame) -> DataFrame:
@@ -28,18 +32,18 @@ def replace_by_source(fact: DataFrame, rows: DataFrame) -> DataFrame:
 
 def stale_source_months(fact: DataFrame, rows: DataFrame) -> DataFrame:
     """(csv_file, month) pairs stored for a reloaded source that its new rows no longer cover."""
-    keys = bounded_broadcast(source_keys(rows))
+    covered = cut_lineage(
+        rows.filter(F.col("csv_file").isNotNull())
+        .select("csv_file", month_bucket("data_venda").alias("mes_vendas"))
+        .distinct()
+    )
+    keys = bounded_broadcast(source_keys(covered))
     stored = (
         fact.join(keys, "csv_file", "left_semi")
         .withColumn("mes_vendas", month_bucket("data_venda"))
         .groupBy("csv_file", "mes_vendas")
         .agg(F.count(F.lit(1)).alias("n_stored_rows"))
     )
-    covered = (
-        rows.filter(F.col("csv_file").isNotNull())
-        .select("csv_file", month_bucket("data_venda").alias("mes_vendas"))
-        .distinct()
-    )
     # A NULL month is a month of its own, so the months compare NULL-safe.
     cond = (stored["csv_file"] == covered["csv_file"]) & stored["mes_vendas"].eqNullSafe(covered["mes_vendas"])
     return stored.join(covered, cond, "left_anti")
