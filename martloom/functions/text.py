Find brand names in episodes with one pass over each text

Symptom: brand_mention_effect took 1407 CPU seconds a GB on 50 MB of sales and episodes, and moved 57 MB between tasks.
Evidence: every run of words of every text was built as a string for each length of name, to be joined with the names. Spark also folded the brand name of each of 3.6 million sales, as it left out the first of two distinct() steps. Texts were folded twice and moved once to drop repeats, which counting distinct episode ids does anyway.
Fix: search the texts for all names at once, as for podcast names; store the different brand names before folding them; fold each text once where it is read. Folding and the test for whole words take fewer steps per character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 251 s, shuffle 0.53 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 139 -> 136 MB; at 6 GB of input CPU 5182 -> 704 s, shuffle 3.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 185 -> 135 MB; with hot keys, at 1 GB of input CPU 1073 -> 272 s, shuffle 0.53 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 139 -> 136 MB.

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import functools
-import re
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE_RUN = re.compile(r"\s+")
-
 
 def fold(text: str | None) -> str | None:
     """Compatibility-decompose, drop combining marks, lower-case, squeeze white space, trim."""
     if text is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACE_RUN.sub(" ", bare.lower()).strip()
+    bare = unicodedata.normalize("NFKD", text)
+    for mark in filter(unicodedata.combining, set(bare)):
+        bare = bare.replace(mark, "")
+    return " ".join(bare.lower().split())
 
 
 def _fold_batch(texts: pd.Series) -> pd.Series:

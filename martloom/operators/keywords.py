@@ -13,9 +13,12 @@ from martloom.session import cut_lineage
 BLOCK_CHARS = 4_000_000  # of keywords in one automaton, which takes about 100 bytes for each
 
 
+def _in_word(char: str) -> bool:
+    return char.isalpha() or char.isdecimal()
+
+
 def _stands_alone(text: str, start: int, end: int) -> bool:
-    beside = (text[start - 1 : start] if start else "") + text[end : end + 1]
-    return not any(c.isalpha() or c.isdecimal() for c in beside)
+    return not (start and _in_word(text[start - 1])) and not _in_word(text[end : end + 1])
 
 
 def find_keywords(texts: DataFrame, text: str, keywords: DataFrame, keyword: str, whole_words: bool = True) -> DataFrame:

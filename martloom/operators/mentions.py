@@ -2,45 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.joins import bounded_broadcast
+from martloom.operators.keywords import find_keywords
 from martloom.session import cut_lineage
 
-_WORD = r"^[\p{L}\p{Nd}]"
-# A text falls into runs of letters and digits and single other characters.
-_PIECE = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]"
-
-
-def _pieces(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
-
-
-def _spans(pieces: Column, length: int) -> Column:
-    """Every run of ``length`` pieces with no letter or digit directly before or after it."""
-
-    def span(start: Column) -> Column:
-        before = F.coalesce(F.get(pieces, start - 1).rlike(_WORD), F.lit(False))
-        after = F.coalesce(F.get(pieces, start + length).rlike(_WORD), F.lit(False))
-        return F.when(~before & ~after, F.array_join(F.slice(pieces, start + 1, length), ""))
-
-    starts = F.when(F.size(pieces) >= length, F.sequence(F.lit(0), F.size(pieces) - length)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.array_compact(F.transform(starts, span)))
-
 
 def mentions(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
     """The other columns of ``texts`` beside those of each row of ``names`` whose name the text contains.
 
-    A name counts where no letter or digit stands directly before or after it. Names
-    are found by an equality join with the text's own spans of as many pieces,
-    so the work grows with the texts, not with texts times names. Both sides
-    are compared as they are; fold them first for a loose match.
+    A name counts where no letter or digit stands directly before or after it. Each
+    text is read once however many names there are. Both sides are compared as
+    they are; fold them first for a loose match.
     """
-    named = cut_lineage(names.filter(F.col(name) != "").withColumn("_length", F.size(_pieces(F.col(name)))))
-    lengths = [r[0] for r in named.select("_length").distinct().collect()]
-    keep = [c for c in texts.columns if c != text]
-    spans = F.flatten(F.array(*[_spans(F.col("_pieces"), n) for n in lengths])) if lengths else F.array().cast("array<string>")
-    cut = texts.filter(F.col(text).isNotNull()).select(*keep, _pieces(F.col(text)).alias("_pieces"))
-    found = cut.select(*keep, F.explode(spans).alias(name))
-    return found.join(bounded_broadcast(named.drop("_length")), name).drop(name)
+    named = cut_lineage(names.filter(F.col(name) != ""))
+    return find_keywords(texts, text, named, name).join(bounded_broadcast(named), name).drop(name)

@@ -332,13 +332,17 @@ def keyword_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.keyword_mentions_by_month(_episodes(spark, data_dir), KEYWORD)
 
 
+def _folded_texts() -> Column:
+    """An episode's folded name and description as one text; no folded name can reach over the line break between them."""
+    return F.concat_ws("\n", fold_text("name"), fold_text("description"))
+
+
 def _episodes_by_brand(sales: DataFrame, episodes: DataFrame, date: Column, name: str) -> DataFrame:
     """Episodes that mention each brand of ``sales`` under any of its names, counted by ``date``, a column called ``name``."""
-    spellings = sales.select("id_marca", "marca").dropna().distinct()
+    # Stored, or else Spark leaves out the first distinct() for the second and folds the name of every sale.
+    spellings = cut_lineage(sales.select("id_marca", "marca").dropna().distinct())
     brands = spellings.select("id_marca", fold_text("marca").alias("brand")).distinct()
-    dated = episodes.dropna(subset=["id", "release_date"])
-    texts = dated.select("id", date.alias(name), F.explode(F.array("name", "description")).alias("text")).distinct()
-    texts = texts.select("id", name, fold_text("text").alias("text"))
+    texts = episodes.dropna(subset=["id", "release_date"]).select("id", date.alias(name), _folded_texts().alias("text"))
     return mentions(texts, "text", brands, "brand").groupBy("id_marca", name).agg(F.countDistinct("id").alias("n_episodes"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 from collections import Counter, defaultdict
@@ -129,3 +130,24 @@ def test_names_count_only_as_whole_words(spark):
     names = spark.createDataFrame([("g", "goma"), ("c", "& co"), ("l", "a goma & co."), ("e", "")], "brand string, name string")
     got = {tuple(r) for r in mentions(texts, "text", names, "name").select("doc", "brand").collect()}
     assert got == {(1, "g"), (3, "g"), (3, "c"), (3, "l"), (7, "g")}
+
+
+def test_mention_effect_folds_each_text_once_and_moves_none(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    plan = podcast.brand_mention_effect(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert not re.search(r"hashpartitioning\([^)]*text#", plan)
+
+
+def test_mention_effect_of_odd_rows(spark):
+    # Made-up brands, sales and episodes.
+    day = dt.date(2020, 3, 1)
+    sales = [(1, "Água", day, 2.0), (1, "AGUA", day, 3.0), (1, None, day - dt.timedelta(28), 5.0), (2, " ", day, 1.0), (None, "Sol", day, 1.0),
+             (3, "sol", None, 1.0), (4, "agua sol", day, 1.0)]
+    episodes = [("a", day, "agua", "Água"), ("a", day, "agua", "Água"), ("b", day, None, "a SOL."), ("c", day, "agua", "sol"), (None, day, "sol", None),
+                ("d", None, "sol", None), ("e", day, None, None), ("f", day, "", "águas")]
+    got = podcast.mention_effect(
+        spark.createDataFrame(sales, "id_marca bigint, marca string, data_venda date, qtd_venda double"),
+        spark.createDataFrame(episodes, "id string, release_date date, name string, description string"),
+    )
+    assert sorted(map(tuple, got.collect())) == [(1, day, 2, 5.0, 5.0), (3, day, 2, None, None)]

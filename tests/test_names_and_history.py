@@ -146,6 +146,11 @@ def test_show_mentions_match_python(spark, folder):
     assert got == {pair: len(ids) for pair, ids in want.items()}
 
 
+def test_folding_drops_marks_and_squeezes_space():
+    texts = [None, "", " \u3000\n", "\u0301", " ÁgUa\t\u00a0e\x1c  CO\u0327\u0301  ", "İ ﬁ ①", "e\u0301\u0300\u0301 \u0301 x"]
+    assert [fold(t) for t in texts] == [None, "", "", "", "agua e co", "i fi 1", "e x"]
+
+
 def _edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
