@@ -271,14 +271,14 @@ def chain_items(pages: DataFrame, path: DataFrame, nodes: DataFrame) -> DataFram
     """Episode rows of the pages on each good chain, in chain order."""
     # Resolve chain positions to page URLs first (no bodies involved), then
     # bring in the bodies with a single join; the de-duplication that follows
-    # groups on the join keys, so it needs no further shuffle.
+    # groups on just the join keys, so it needs no further shuffle or sort.
     on_chain = path.join(nodes.select("show_id", "nid", "page_url"), ["show_id", "nid"])
     located = pages.select("show_id", "page_url", "fetched_at", "page_no", "body").join(
         on_chain, ["show_id", "page_url"]
     )
     # A page stored twice counts once: keep the body of its earliest fetch.
-    on_path = located.groupBy("show_id", "page_url", "chain_pos").agg(
-        F.min_by("body", F.struct("fetched_at", "page_no")).alias("body")
+    on_path = located.groupBy("show_id", "page_url").agg(
+        F.min("chain_pos").alias("chain_pos"), F.min_by("body", F.struct("fetched_at", "page_no")).alias("body")
     )
     items = explode_items(
         on_path, "body", ["show_id", "chain_pos"], ("items",), EPISODE_ITEM_FIELDS
