@@ -389,8 +389,7 @@ def show_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, STORED_SHOWS).filter("id IS NOT NULL AND name IS NOT NULL").select("id", "name").distinct()
     names = cut_lineage(names.select(F.col("id").alias("mentioned_id"), fold_text("name").alias("word")).distinct())
     episodes = _chain_episodes(spark, data_dir).filter("id IS NOT NULL")
-    texts = episodes.select("show_id", "id", F.explode(F.array(fold_text("name"), fold_text("description"))).alias("text"))
-    found = find_keywords(texts, "text", names, "word").distinct()
+    found = find_keywords(episodes.select("show_id", "id", _folded_texts().alias("text")), "text", names, "word")
     shows = found.join(bounded_broadcast(names), "word").filter("show_id != mentioned_id")
     return shows.groupBy("show_id", "mentioned_id").agg(F.countDistinct("id").alias("n_episodes"))
 

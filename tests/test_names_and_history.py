@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -146,6 +147,12 @@ def test_show_mentions_match_python(spark, folder):
     assert got == {pair: len(ids) for pair, ids in want.items()}
 
 
+def test_found_show_names_move_once(spark):
+    plan = podcast.show_mentions(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\([^)]*mentioned_id#", plan)
+    assert not re.search(r"hashpartitioning\([^)]*word#", plan)
+
+
 def test_folding_drops_marks_and_squeezes_space():
     texts = [None, "", " \u3000\n", "\u0301", " ÁgUa\t\u00a0e\x1c  CO\u0327\u0301  ", "İ ﬁ ①", "e\u0301\u0300\u0301 \u0301 x"]
     assert [fold(t) for t in texts] == [None, "", "", "", "agua e co", "i fi 1", "e x"]
